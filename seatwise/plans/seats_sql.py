@@ -4,7 +4,7 @@ compare it with the Spark job of the same name.  Statements are composed from
 shared common-table expressions, one per step of the allocation chain."""
 
 # Current precinct counts and the contest vote table.
-_RESULTS = """
+VOTE_TABLE_CTE = """
 cur AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY contest_id, precinct_id, party, list_position
@@ -15,7 +15,7 @@ results AS (
   FROM cur GROUP BY ALL)"""
 
 # Party totals, shares and the qualified parties with their contest parameters.
-_QUALIFIED = _RESULTS + """,
+QUALIFIED_CTE = VOTE_TABLE_CTE + """,
 totals AS (
   SELECT contest_id, party, CAST(SUM(votes) AS BIGINT) AS votes FROM results GROUP BY ALL),
 party_totals AS (
@@ -30,7 +30,7 @@ qual AS (
   WHERE p.vote_share >= c.threshold)"""
 
 
-def _quotients(method: str = "seat_method", first_divisor: str = "first_divisor") -> str:
+def quotients_cte(method: str = "seat_method", first_divisor: str = "first_divisor") -> str:
     """Quotient rows of the qualified parties for a method column or literal."""
     return f""",
 qk AS (SELECT q.*, unnest(range(1, q.total_seats + 1)) AS k FROM qual q),
@@ -59,24 +59,24 @@ seated AS (
   FROM qual q LEFT JOIN won w USING (contest_id, party))"""
 
 
-PARTY_TOTALS_SQL = "WITH" + _QUALIFIED + "\nSELECT contest_id, party, votes, vote_share FROM party_totals"
+PARTY_TOTALS_SQL = "WITH" + QUALIFIED_CTE + "\nSELECT contest_id, party, votes, vote_share FROM party_totals"
 
-QUALIFIED_PARTIES_SQL = "WITH" + _QUALIFIED + "\nSELECT contest_id, party, votes, vote_share FROM qual"
+QUALIFIED_PARTIES_SQL = "WITH" + QUALIFIED_CTE + "\nSELECT contest_id, party, votes, vote_share FROM qual"
 
-IDEAL_SEATS_SQL = ("WITH" + _QUALIFIED +
+IDEAL_SEATS_SQL = ("WITH" + QUALIFIED_CTE +
                    "\nSELECT contest_id, party, votes, votes / qv * total_seats AS ideal_seats FROM qual")
 
-QUALIFIED_ROWS_SQL = ("WITH" + _QUALIFIED + """
+QUALIFIED_ROWS_SQL = ("WITH" + QUALIFIED_CTE + """
 SELECT r.contest_id, r.party, r.list_position, r.votes FROM results r
 WHERE (r.contest_id, r.party) IN (SELECT (contest_id, party) FROM qual)""")
 
-PARTY_SEATS_SQL = ("WITH" + _QUALIFIED + _quotients() + """
+PARTY_SEATS_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() + """
 SELECT contest_id, party, votes, vote_share,
        CASE WHEN qv > 0 THEN votes / qv * total_seats END AS ideal_seats, seats FROM seated""")
 
 
 def _fixed_method_sql(method: str, first_divisor: str = "NULL") -> str:
-    return ("WITH" + _QUALIFIED + _quotients(f"'{method}'", first_divisor) +
+    return ("WITH" + QUALIFIED_CTE + quotients_cte(f"'{method}'", first_divisor) +
             "\nSELECT contest_id, party, votes, seats FROM seated")
 
 
@@ -86,38 +86,38 @@ APPORTION_HUNTINGTON_HILL_SQL = _fixed_method_sql("huntington_hill")
 APPORTION_ADAMS_SQL = _fixed_method_sql("adams")
 APPORTION_FIRST_DIVISOR_SQL = _fixed_method_sql("sainte_lague", "0.7")
 
-QUOTIENT_TABLE_SQL = ("WITH" + _QUALIFIED + _quotients() +
+QUOTIENT_TABLE_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() +
                       "\nSELECT contest_id, party, CAST(k AS INTEGER) AS k, quotient, "
                       "CAST(seat_no AS INTEGER) AS seat_no FROM ranked")
 
-LAST_SEAT_SQL = ("WITH" + _QUALIFIED + _quotients() + """
+LAST_SEAT_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() + """
 SELECT q.contest_id, q.party,
        CASE WHEN q.total_seats >= 1 THEN COALESCE(
          (SELECT bool_or(r.seat_no = r.total_seats) FROM ranked r
           WHERE r.contest_id = q.contest_id AND r.party = q.party), false) END AS last_seat
 FROM qual q""")
 
-SECOND_LAST_SEAT_SQL = ("WITH" + _QUALIFIED + _quotients() + """
+SECOND_LAST_SEAT_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() + """
 SELECT q.contest_id, q.party,
        CASE WHEN q.total_seats >= 2 THEN COALESCE(
          (SELECT bool_or(r.seat_no = r.total_seats - 1) FROM ranked r
           WHERE r.contest_id = q.contest_id AND r.party = q.party), false) END AS second_last_seat
 FROM qual q""")
 
-LAST_QUOTIENT_SQL = ("WITH" + _QUALIFIED + _quotients() + """
+LAST_QUOTIENT_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() + """
 SELECT q.contest_id,
        (SELECT max(r.quotient) FROM ranked r
         WHERE r.contest_id = q.contest_id AND r.seat_no = r.total_seats) AS last_quotient
 FROM (SELECT DISTINCT contest_id FROM qual) q""")
 
-SECOND_LAST_QUOTIENT_SQL = ("WITH" + _QUALIFIED + _quotients() + """
+SECOND_LAST_QUOTIENT_SQL = ("WITH" + QUALIFIED_CTE + quotients_cte() + """
 SELECT q.contest_id,
        (SELECT max(r.quotient) FROM ranked r
         WHERE r.contest_id = q.contest_id AND r.seat_no = r.total_seats - 1) AS second_last_quotient
 FROM (SELECT DISTINCT contest_id FROM qual) q""")
 
 # Bank votes, bank seats and bank quotas.
-_BANKS = _QUALIFIED + _quotients() + """,
+BANKS_CTE = QUALIFIED_CTE + quotients_cte() + """,
 bank_votes AS (
   SELECT contest_id, party, CASE WHEN list_position = 0 THEN 'list' ELSE 'person' END AS bank,
          CAST(SUM(votes) AS BIGINT) AS votes
@@ -145,12 +145,12 @@ quotas AS (
          CAST(COALESCE(SUM(seats) FILTER (WHERE bank = 'person'), 0) AS BIGINT) AS person_seats
   FROM bank_seats GROUP BY ALL)"""
 
-BANK_VOTES_SQL = "WITH" + _BANKS + "\nSELECT contest_id, party, bank, votes FROM bank_votes"
-BANK_SEATS_SQL = "WITH" + _BANKS + "\nSELECT * FROM bank_seats"
-BANK_QUOTAS_SQL = "WITH" + _BANKS + "\nSELECT * FROM quotas"
+BANK_VOTES_SQL = "WITH" + BANKS_CTE + "\nSELECT contest_id, party, bank, votes FROM bank_votes"
+BANK_SEATS_SQL = "WITH" + BANKS_CTE + "\nSELECT * FROM bank_seats"
+BANK_QUOTAS_SQL = "WITH" + BANKS_CTE + "\nSELECT * FROM quotas"
 
 # Candidates, vote ranks and the four outcomes.
-_MANDATES = _BANKS + """,
+MANDATES_CTE = BANKS_CTE + """,
 cand AS (
   SELECT r.contest_id, r.party, r.list_position, r.votes,
          CAST(rank() OVER (PARTITION BY r.contest_id, r.party ORDER BY r.votes DESC) AS INTEGER) AS vote_rank,
@@ -174,19 +174,19 @@ mandates AS (
          ELSE 'none' END AS rank_only
   FROM cand2)"""
 
-VOTE_RANK_SQL = ("WITH" + _MANDATES +
+VOTE_RANK_SQL = ("WITH" + MANDATES_CTE +
                  "\nSELECT contest_id, party, list_position, votes, vote_rank FROM cand")
-CANDIDATE_MANDATES_SQL = "WITH" + _MANDATES + "\nSELECT * FROM mandates"
-ELECT_PERSON_FIRST_SQL = ("WITH" + _MANDATES +
+CANDIDATE_MANDATES_SQL = "WITH" + MANDATES_CTE + "\nSELECT * FROM mandates"
+ELECT_PERSON_FIRST_SQL = ("WITH" + MANDATES_CTE +
                           "\nSELECT contest_id, party, list_position, person_first AS outcome FROM mandates")
-ELECT_LIST_FIRST_SQL = ("WITH" + _MANDATES +
+ELECT_LIST_FIRST_SQL = ("WITH" + MANDATES_CTE +
                         "\nSELECT contest_id, party, list_position, list_first AS outcome FROM mandates")
-ELECT_LIST_ONLY_SQL = ("WITH" + _MANDATES +
+ELECT_LIST_ONLY_SQL = ("WITH" + MANDATES_CTE +
                        "\nSELECT contest_id, party, list_position, list_only AS outcome FROM mandates")
-ELECT_RANK_ONLY_SQL = ("WITH" + _MANDATES +
+ELECT_RANK_ONLY_SQL = ("WITH" + MANDATES_CTE +
                        "\nSELECT contest_id, party, list_position, rank_only AS outcome FROM mandates")
 
-NTH_LOWEST_SQL = ("WITH" + _MANDATES + """,
+NTH_LOWEST_SQL = ("WITH" + MANDATES_CTE + """,
 pos AS (
   SELECT c.contest_id, c.party, c.vote_rank,
          row_number() OVER (PARTITION BY c.contest_id, c.party ORDER BY c.vote_rank, c.list_position) AS p
