@@ -110,10 +110,18 @@ def party_pairs(validated: DataFrame, roster: DataFrame) -> DataFrame:
     Pairs without a common voter, and parties without voters, are included
     with zero counts.
     """
+    return assemble_pairs(pair_counts(validated), contest_voters(validated), roster)
+
+
+def assemble_pairs(counts: DataFrame, voters: DataFrame, roster: DataFrame) -> DataFrame:
+    """Pair rows from n_xy counts (diagonal = n_x) and voters per contest (n_all).
+
+    The grid of a contest's parties is an equi-join of its party list with
+    itself: one row per ordered pair, which is the size of the output.
+    """
     parties = contest_parties(roster).select("contest_id", "party")
     grid = (parties.withColumnRenamed("party", "party_x")
             .join(parties.withColumnRenamed("party", "party_y"), "contest_id"))
-    counts = pair_counts(validated)
     diag = counts.filter(F.col("party_x") == F.col("party_y")).select(
         "contest_id", F.col("party_x").alias("_p"), F.col("n_xy").alias("_n"))
     nx = diag.withColumnRenamed("_p", "party_x").withColumnRenamed("_n", "n_x")
@@ -122,7 +130,7 @@ def party_pairs(validated: DataFrame, roster: DataFrame) -> DataFrame:
     return (grid.join(counts, list(PAIR_KEY), "left")
             .join(nx, ["contest_id", "party_x"], "left")
             .join(ny, ["contest_id", "party_y"], "left")
-            .join(contest_voters(validated), "contest_id", "left")
+            .join(voters, "contest_id", "left")
             .select(*PAIR_KEY,
                     F.coalesce("n_x", zero).cast("long").alias("n_x"),
                     F.coalesce("n_y", zero).cast("long").alias("n_y"),

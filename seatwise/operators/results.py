@@ -37,3 +37,18 @@ def results(reports: DataFrame) -> DataFrame:
     return (current_counts(reports)
             .groupBy(*RESULT_KEY)
             .agg(F.sum(F.coalesce(F.col("votes"), F.lit(0))).cast("long").alias("votes")))
+
+
+CURRENT_COLUMNS = (*REPORT_KEY, "revision", "received_at", "report_id", "votes", "reported_at")
+
+
+def merge_reports(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge delivered reports into a current-counts table with the same columns.
+
+    The newest revision wins whatever the arrival order; a repeated delivery
+    or a stale revision changes nothing, so merging the same reports twice,
+    or in any split into batches, gives the same table.
+    """
+    both = current.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
+    best = F.max(F.struct("revision", "received_at", "report_id", "votes", "reported_at")).alias("best")
+    return both.groupBy(*REPORT_KEY).agg(best).select(*REPORT_KEY, "best.*")
