@@ -95,13 +95,21 @@ def contest_voters(validated: DataFrame) -> DataFrame:
             .groupBy("contest_id").agg(F.count(F.lit(1)).alias("n_all")))
 
 
+def voter_pairs(sets: DataFrame) -> DataFrame:
+    """Ordered party pairs (diagonal included) of each voter's set of chosen parties.
+
+    ``sets`` has contest_id and ``parties`` (an array of at most five names on
+    a valid ballot), so each voter yields at most 25 rows.
+    """
+    return (sets.select("contest_id", F.explode("parties").alias("party_x"), "parties")
+            .select("contest_id", "party_x", F.explode("parties").alias("party_y")))
+
+
 def pair_counts(validated: DataFrame) -> DataFrame:
     """n_xy for every ordered pair with a common voter (diagonal: n_x)."""
     sets = (valid_votes(validated).groupBy("contest_id", "voter_id")
             .agg(F.collect_set("party").alias("parties")))
-    return (sets.select("contest_id", F.explode("parties").alias("party_x"), "parties")
-            .select("contest_id", "party_x", F.explode("parties").alias("party_y"))
-            .groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("n_xy")))
+    return voter_pairs(sets).groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("n_xy"))
 
 
 def party_pairs(validated: DataFrame, roster: DataFrame) -> DataFrame:

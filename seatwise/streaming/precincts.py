@@ -1,54 +1,28 @@
 """Running vote totals while precinct reports stream in.
 
 Reports arrive in any order, some twice, some days late, and a higher
-revision replaces the count of a lower one.  Keyed state per precinct key
-holds the report currently in force; when a report displaces it, the state
-function emits the change of votes for (contest, party, list position).  A
-repeated report or a stale revision changes nothing and emits nothing, so the
-totals are independent of arrival order and of how the stream is cut into
-micro-batches.  There is no watermark: late reports count however late they
-are, which keeps one small state row per precinct key.
+revision replaces the count of a lower one.  A streaming aggregation keeps,
+per precinct key, the report in force as ``max(struct(revision, arrival,
+report id, votes))``: order independent, unchanged by repeats and stale
+revisions, and held in Spark's state store with no Python per key.  In update
+mode each micro-batch yields only the keys it changed; these go to a
+versioned log, and the totals sum each key's latest count.  There is no
+watermark, so late reports count however late they are; the state is one row
+per precinct key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from seatwise.streaming import ledger
 
 REPORT_KEY = ("contest_id", "precinct_id", "party", "list_position")
 TOTAL_KEY = ("contest_id", "party", "list_position")
-STATE_SCHEMA = "revision int, received_us long, report_id long, votes long"
-DELTA_SCHEMA = "contest_id string, party string, list_position int, delta long"
-
-
-def _votes(value) -> int:
-    return 0 if value is None or pd.isna(value) else int(value)
-
-
-def apply_reports(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """State function: keep the report of highest (revision, arrival time, report_id)."""
-    contest, _precinct, party, position = key
-    best = state.get if state.exists else None
-    before = None if best is None else _votes(best[3])
-    for pdf in batches:
-        for revision, received, report, votes in zip(pdf["revision"], pdf["received_us"],
-                                                     pdf["report_id"], pdf["votes"]):
-            candidate = (int(revision), int(received), int(report),
-                         None if pd.isna(votes) else int(votes))
-            if best is None or candidate[:3] > tuple(best[:3]):
-                best = candidate
-    state.update(best)
-    after = _votes(best[3])
-    if before is None or after != before:
-        yield pd.DataFrame({"contest_id": [contest], "party": [party], "list_position": [position],
-                            "delta": [after - (before or 0)]})
+LOG_SCHEMA = ("contest_id string, precinct_id string, party string, list_position int, "
+              "revision int, votes long")
 
 
 def start_precinct_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -56,29 +30,30 @@ def start_precinct_totals(spark: SparkSession, source: str, out: str, checkpoint
                           available_now: bool = True) -> StreamingQuery:
     """Start the stream from parquet files arriving in ``source``.
 
-    Deltas go to the ledger ``out/deltas``; progress and keyed state to
-    ``checkpoint``.  Restarting with the same checkpoint resumes where the last
-    committed batch ended.  With ``available_now`` the query processes what is
+    Changed precinct counts go to the log ``out/log``; progress and state to
+    ``checkpoint``.  Restarting with the same checkpoint resumes after the
+    last committed batch.  With ``available_now`` the query processes what is
     there and stops; otherwise it keeps running.
     """
     schema = schema or spark.read.parquet(source).schema
+    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
     reports = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-               .parquet(source)
-               .select(*REPORT_KEY, "revision",
-                       F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-                       "report_id", "votes"))
-    deltas = reports.groupBy(*REPORT_KEY).applyInPandasWithState(
-        apply_reports, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(ledger.batch_writer(f"{out}/deltas", TOTAL_KEY)))
+               .parquet(source))
+    current = (reports.groupBy(*REPORT_KEY)
+               .agg(F.max(F.struct(F.col("revision").cast("int").alias("revision"), arrival.alias("arrival"),
+                                   "report_id", "votes")).alias("best"))
+               .select(*REPORT_KEY, "best.revision", "best.votes"))
+    writer = (current.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(ledger.batch_writer(f"{out}/log")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def precinct_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current totals per (contest_id, party, list_position) from the ledger."""
-    sums = ledger.totals(spark, f"{out}/deltas", TOTAL_KEY, DELTA_SCHEMA)
-    return sums.select(*TOTAL_KEY, F.col("total").alias("votes"))
+    """Current totals per (contest_id, party, list_position): latest counts, NULL as 0."""
+    counts = ledger.latest(spark, f"{out}/log", REPORT_KEY, LOG_SCHEMA)
+    return (counts.groupBy(*TOTAL_KEY)
+            .agg(F.sum(F.coalesce(F.col("votes"), F.lit(0))).cast("long").alias("votes")))
 
 
 def write_totals(spark: SparkSession, out: str) -> DataFrame:

@@ -85,12 +85,18 @@ def test_covoting_stream_equals_batch(spark, small_dir):
     assert got == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_ballot_split_across_batches_and_overvote_retracted():
-    # Invented ballot rows: voter 1 votes A then B in separate batches; voter 2 later over-votes.
-    rows_1 = [["X", 1, "A", 0, True, "A"]]
-    rows_2 = rows_1 + [["X", 2, "B", 0, True, "B"]]
-    assert cs._contribution(rows_1) == {("X", None, None): 1, ("X", "A", "A"): 1}
-    after = cs._contribution(rows_2)
-    assert after[("X", "A", "B")] == 1 and after[("X", "B", "A")] == 1 and after[("X", None, None)] == 1
-    over = rows_2 + [["X", 6, "C", 0, True, "C"]]
-    assert cs._contribution(over) == {}
+def test_ballot_split_across_batches_and_overvote_retracted(spark):
+    # Invented ballot rows: one ballot whose votes arrive apart, then a sixth vote over-votes it.
+    schema = ("voter_id long, rows array<struct<contest_id:string, vote_no:int, party:string, "
+              "list_position:int, valid:boolean, trimmed:string>>")
+    a, b, c = ("X", 1, "A", 0, True, "A"), ("X", 2, "B", 0, True, "B"), ("X", 6, "C", 0, True, "C")
+
+    def contributions(rows):
+        df = spark.createDataFrame([(1, rows)], schema)
+        return sorted(((r.contest_id, r.party_x, r.party_y)
+                       for r in cs.ballot_contributions(df).collect() if r.contest_id), key=str)
+
+    assert contributions([a]) == sorted([("X", "A", "A"), ("X", None, None)], key=str)
+    both = contributions([a, b])
+    assert ("X", "A", "B") in both and ("X", "B", "A") in both and len(both) == 5
+    assert contributions([a, b, c]) == []
