@@ -88,13 +88,6 @@ def voter_party_matrix(validated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("votes")))
 
 
-def contest_voters(validated: DataFrame) -> DataFrame:
-    """N per contest: voters whose ballot is not over-voted (blank-only ballots count)."""
-    return (validated.filter(F.col("status") != "overvote")
-            .select("contest_id", "voter_id").distinct()
-            .groupBy("contest_id").agg(F.count(F.lit(1)).alias("n_all")))
-
-
 def voter_pairs(sets: DataFrame) -> DataFrame:
     """Ordered party pairs (diagonal included) of each voter's set of chosen parties.
 
@@ -106,10 +99,26 @@ def voter_pairs(sets: DataFrame) -> DataFrame:
 
 
 def pair_counts(validated: DataFrame) -> DataFrame:
-    """n_xy for every ordered pair with a common voter (diagonal: n_x)."""
-    sets = (valid_votes(validated).groupBy("contest_id", "voter_id")
-            .agg(F.collect_set("party").alias("parties")))
-    return voter_pairs(sets).groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("n_xy"))
+    """Voter counts per (contest_id, party_x, party_y) in one aggregation over the ballots.
+
+    Rows with both parties set are n_xy (diagonal: n_x); the row with both
+    parties NULL is N, the contest's voters with a ballot that is not
+    over-voted.  Validated rows are already partitioned by voter, so the
+    per-voter sets need no further shuffle, and the final count combines
+    partial counts before its shuffle.
+    """
+    counted = validated.filter(F.col("status") != "overvote")
+    chosen = F.when(F.col("status") == "valid", F.trim("party"))
+    sets = (counted.groupBy("contest_id", "voter_id")
+            .agg(F.collect_set(chosen).alias("parties")))
+    none = F.lit(None).cast("string")
+    voter_row = F.array(F.struct(none.alias("x"), none.alias("y")))
+    pairs = F.transform("parties", lambda x: F.transform("parties", lambda y: F.struct(
+        x.alias("x"), y.alias("y"))))
+    keys = F.explode(F.concat(voter_row, F.flatten(pairs))).alias("k")
+    return (sets.select("contest_id", keys)
+            .groupBy("contest_id", F.col("k.x").alias("party_x"), F.col("k.y").alias("party_y"))
+            .agg(F.count(F.lit(1)).alias("n_xy")))
 
 
 def party_pairs(validated: DataFrame, roster: DataFrame) -> DataFrame:
@@ -118,32 +127,38 @@ def party_pairs(validated: DataFrame, roster: DataFrame) -> DataFrame:
     Pairs without a common voter, and parties without voters, are included
     with zero counts.
     """
-    return assemble_pairs(pair_counts(validated), contest_voters(validated), roster)
+    return assemble_pairs(pair_counts(validated), roster)
 
 
-def assemble_pairs(counts: DataFrame, voters: DataFrame, roster: DataFrame) -> DataFrame:
-    """Pair rows from n_xy counts (diagonal = n_x) and voters per contest (n_all).
+def assemble_pairs(counts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Pair rows from the counts of :func:`pair_counts` and the contests' party lists.
 
-    The grid of a contest's parties is an equi-join of its party list with
-    itself: one row per ordered pair, which is the size of the output.
+    The grid of a contest's parties (one row per ordered pair, the size of the
+    output) gets one extra row per contest for N; a single null-safe join
+    attaches the counts, and windows over the grid fill n_x, n_y and N, so the
+    counts are read once.
     """
     parties = contest_parties(roster).select("contest_id", "party")
+    none = F.lit(None).cast("string")
     grid = (parties.withColumnRenamed("party", "party_x")
-            .join(parties.withColumnRenamed("party", "party_y"), "contest_id"))
-    diag = counts.filter(F.col("party_x") == F.col("party_y")).select(
-        "contest_id", F.col("party_x").alias("_p"), F.col("n_xy").alias("_n"))
-    nx = diag.withColumnRenamed("_p", "party_x").withColumnRenamed("_n", "n_x")
-    ny = diag.withColumnRenamed("_p", "party_y").withColumnRenamed("_n", "n_y")
-    zero = F.lit(0).cast("long")
-    return (grid.join(counts, list(PAIR_KEY), "left")
-            .join(nx, ["contest_id", "party_x"], "left")
-            .join(ny, ["contest_id", "party_y"], "left")
-            .join(voters, "contest_id", "left")
-            .select(*PAIR_KEY,
-                    F.coalesce("n_x", zero).cast("long").alias("n_x"),
-                    F.coalesce("n_y", zero).cast("long").alias("n_y"),
-                    F.coalesce("n_xy", zero).cast("long").alias("n_xy"),
-                    F.coalesce("n_all", zero).cast("long").alias("n_all")))
+            .join(parties.withColumnRenamed("party", "party_y"), "contest_id")
+            .unionByName(parties.select("contest_id").distinct()
+                         .select("contest_id", none.alias("party_x"), none.alias("party_y"))))
+    c = counts.select(F.col("contest_id").alias("_c"), F.col("party_x").alias("_x"),
+                      F.col("party_y").alias("_y"), "n_xy")
+    on = ((grid["contest_id"] == c["_c"]) & grid["party_x"].eqNullSafe(c["_x"])
+          & grid["party_y"].eqNullSafe(c["_y"]))
+    n = F.coalesce(F.col("n_xy"), F.lit(0)).cast("long")
+    diag = F.when(F.col("party_x") == F.col("party_y"), F.col("n"))
+    return (grid.join(c, on, "left").withColumn("n", n)
+            .withColumn("n_x", F.max(diag).over(Window.partitionBy("contest_id", "party_x")))
+            .withColumn("n_y", F.max(diag).over(Window.partitionBy("contest_id", "party_y")))
+            .withColumn("n_all", F.max(F.when(F.col("party_x").isNull(), F.col("n")))
+                        .over(Window.partitionBy("contest_id")))
+            .filter(F.col("party_x").isNotNull())
+            .select(*PAIR_KEY, F.coalesce("n_x", F.lit(0)).cast("long").alias("n_x"),
+                    F.coalesce("n_y", F.lit(0)).cast("long").alias("n_y"),
+                    F.col("n").alias("n_xy"), F.coalesce("n_all", F.lit(0)).cast("long").alias("n_all")))
 
 
 def _ratio(num: F.Column, den: F.Column) -> F.Column:
@@ -226,19 +241,19 @@ def party_map(pairs: DataFrame) -> DataFrame:
 def approx_voter_counts(validated: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Distinct voters per (contest, party) and per contest (party NULL) from HLL sketches.
 
-    Sketches are built map-side and merged, so no exact distinct set is ever
-    shuffled; the relative standard error is about 1.04 / sqrt(2^lg_config_k)
-    (0.4 % at the default).
+    One aggregation: every counted vote row feeds its contest's sketch and,
+    when valid, its party's sketch.  Sketches are built map-side and merged, so
+    no exact distinct set is ever shuffled; the relative standard error is
+    about 1.04 / sqrt(2^lg_config_k) (0.4 % at the default).
     """
-    votes = valid_votes(validated)
-    per_party = (votes.groupBy("contest_id", "party")
-                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("voter_id", lg_config_k)).alias("voters")))
-    per_contest = (validated.filter(F.col("status") != "overvote")
-                   .groupBy("contest_id")
-                   .agg(F.hll_sketch_estimate(F.hll_sketch_agg("voter_id", lg_config_k)).alias("voters"))
-                   .select("contest_id", F.lit(None).cast("string").alias("party"), "voters"))
-    return per_party.unionByName(per_contest).select(
-        "contest_id", "party", F.col("voters").cast("long").alias("voters"))
+    counted = validated.filter(F.col("status") != "overvote")
+    party = F.when(F.col("status") == "valid", F.trim("party"))
+    keys = F.explode(F.array(F.lit(None).cast("string"), party)).alias("key")
+    marked = counted.select("contest_id", "voter_id", keys)
+    # An invalid row's second key is NULL too; it adds nothing new to the contest sketch.
+    sketches = (marked.groupBy("contest_id", F.col("key").alias("party"))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("voter_id", lg_config_k)).alias("voters")))
+    return sketches.select("contest_id", "party", F.col("voters").cast("long").alias("voters"))
 
 
 def approx_covoter_counts(validated: DataFrame, lg_nom_entries: int = 14) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seatwise.operators import allocation as al
 from seatwise.operators import pages as pg
 from seatwise.operators.results import results
-from seatwise.session import run_dir
+from seatwise.session import cut_lineage, run_dir
 from seatwise.sources import html, tables
 from seatwise.sources import results_csv as csv
 from seatwise.sources import store as st
@@ -97,7 +97,7 @@ def page_precinct_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     Only contests with a usable page; a key missing on one side has NULL votes
     there, a NULL diff and match false.
     """
-    parsed = html.parse_pages(tables.result_pages(spark, base))
+    parsed = cut_lineage(html.parse_pages(tables.result_pages(spark, base)))
     page = (pg.page_vote_table(parsed)
             .select("contest_id", "party", "list_position", F.col("votes").alias("page_votes")))
     precinct = (results(tables.precinct_reports(spark, base))

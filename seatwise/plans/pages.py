@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import pages as pg
+from seatwise.session import cut_lineage
 from seatwise.sources import html, tables
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
-    return html.parse_pages(tables.result_pages(spark, base))
+    """Parsed page rows, materialised once so the Python parse runs once per page."""
+    return cut_lineage(html.parse_pages(tables.result_pages(spark, base)))
 
 
 def _complete(spark: SparkSession, base: str) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from seatwise.operators import allocation as al
 from seatwise.operators.apportionment import apportion, marginal_seats, quotient_table
 from seatwise.operators.results import current_counts, results
+from seatwise.session import cut_lineage
 from seatwise.sources import tables
 
 
 def vote_table(spark: SparkSession, base: str) -> DataFrame:
-    """The contest vote table built from the final precinct reports."""
-    return results(tables.precinct_reports(spark, base))
+    """The contest vote table built from the final precinct reports.
+
+    The seat jobs read it in several branches (candidates, banks, parties);
+    it is materialised once, so the precinct reports are scanned and
+    aggregated once per job.
+    """
+    return cut_lineage(results(tables.precinct_reports(spark, base)))
 
 
 def precinct_current_counts(spark: SparkSession, base: str) -> DataFrame:
