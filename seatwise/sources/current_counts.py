@@ -32,13 +32,22 @@ def table_schema(reports_schema: StructType) -> StructType:
 
 def read_current(spark, table: str, reports_schema: StructType,
                  with_tiebreak: bool = False) -> DataFrame:
-    """The current-counts table (empty if nothing was merged yet)."""
-    cols = CURRENT_COLUMNS if with_tiebreak else PUBLIC_COLUMNS
+    """The current-counts table (empty if nothing was merged yet).
+
+    The public columns give ``reported_at`` as a TIMESTAMP instant: report
+    times are UTC wall-clock values, which the session's UTC time zone maps
+    one to one.  With ``with_tiebreak`` the stored types are kept for merging.
+    """
     schema = table_schema(reports_schema)
     path = f"{table}/data"
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema).select(*cols)
-    return spark.read.schema(schema).parquet(path).select(*cols)
+        stored = spark.createDataFrame([], schema)
+    else:
+        stored = spark.read.schema(schema).parquet(path)
+    if with_tiebreak:
+        return stored.select(*CURRENT_COLUMNS)
+    return (stored.withColumn("reported_at", F.col("reported_at").cast("timestamp"))
+            .select(*PUBLIC_COLUMNS))
 
 
 def upsert(incoming: DataFrame, table: str) -> None:
