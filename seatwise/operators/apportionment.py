@@ -119,3 +119,101 @@ def marginal_seats(units: DataFrame, by: Sequence[str] = ("contest_id",), unit:
             .filter(F.col("k").isNull() | (F.col("k") == 1))
             .select(*by, unit, "last_seat", "second_last_seat", "last_quotient",
                     "second_last_quotient"))
+
+
+def _fewest_votes_to_outrank(d: Column, target: Column, target_unit: Column, unit: Column) -> Column:
+    """Fewest votes T >= 1 whose quotient T / d outranks the quotient ``target``.
+
+    The comparison is the one the apportionment makes: a larger quotient
+    first, an equal one to the unit first in byte order.  A NULL target (no
+    rival quotient, or a rival without votes over a zero divisor) is beaten by
+    one vote.  NULL when no count can win: a finite divisor against an infinite
+    rival, or an infinite tie the rival wins.
+    """
+    wins_tie = unit < target_unit
+
+    def beats(t: Column) -> Column:
+        q = t.cast("double") / d
+        return (q > target) | ((q == target) & wins_tie)
+
+    near = F.floor(target * d).cast("long")
+    search = F.lit(None).cast("long")
+    for step in (2, 1, 0, -1):
+        t = F.greatest(near + F.lit(step), F.lit(1).cast("long"))
+        search = F.when(beats(t), t).otherwise(search)
+    return (F.when(target.isNull(), F.lit(1).cast("long"))
+            .when(d == 0, F.when((target != INF) | wins_tie, F.lit(1).cast("long")))
+            .when(target == INF, F.lit(None).cast("long"))
+            .otherwise(search))
+
+
+def seat_margins(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: str = "party",
+                 votes: str = "votes", seats: str = "total_seats",
+                 method: Column | str = "seat_method",
+                 first_divisor: Column | str | float | None = None) -> DataFrame:
+    """How far each unit is from winning one more seat and from losing one.
+
+    With every other unit's votes and the set of units held fixed, a unit
+    holding s seats wins seat s + 1 as soon as its quotient votes / d(s + 1)
+    outranks the weakest winning quotient of the other units, and keeps its s
+    seats while votes / d(s) still outranks their strongest losing quotient.
+    Those two rival quotients are found from each unit's last winning and
+    first losing seat rank, so no unit is ever paired with every other.
+
+    Returns (*by, unit, votes, seats, votes_to_gain, gain_from, votes_spare,
+    lose_to): the fewest extra votes that win one more seat and the unit whose
+    seat that takes (NULL when the unit holds all seats or none can be won),
+    and the most votes the unit can lose while keeping all its seats and the
+    unit that would take one (NULL spare when it holds none; NULL rival when
+    no unit with votes would take it).  In a group where no unit holds a seat yet, one vote
+    wins a seat.  Ranking is on raw votes / d(k) with the apportionment's
+    tie rules, so re-apportioning with the changed count gives at least one
+    seat more, and losing one vote beyond the spare gives fewer seats.
+    """
+    by = list(by)
+    q = _quotient_rows(units, by, unit, votes, seats, method, first_divisor)
+    n = F.col(seats)
+    won = F.coalesce((F.col("seat_no") <= n) & (F.col(votes) > 0), F.lit(False))
+    per_unit = Window.partitionBy(*by, unit)
+    q = q.withColumn("_won", won).withColumn("_s", F.count_if(won).over(per_unit))
+    summary = (q.groupBy(*by, unit)
+               .agg(F.first(votes).cast("long").alias("votes"),
+                    F.first(seats).alias("_n"),
+                    F.first("_s").cast("long").alias("seats"),
+                    F.max(F.when(F.col("_won"), F.col("seat_no"))).alias("_last_won"),
+                    F.min(F.when(~F.col("_won"), F.col("seat_no"))).alias("_first_lost"),
+                    F.max(F.when(F.col("k") == F.col("_s") + 1, F.col("_d"))).alias("_d_gain"),
+                    F.max(F.when(F.col("k") == F.col("_s"), F.col("_d"))).alias("_d_keep")))
+    group = Window.partitionBy(*by)
+    top_won = F.max("_last_won").over(group)
+    top_lost = F.min("_first_lost").over(group)
+    summary = (summary.withColumn("_top_won", top_won).withColumn("_top_lost", top_lost)
+               .withColumn("_next_won", F.max(F.when(F.col("_last_won") < F.col("_top_won"),
+                                                     F.col("_last_won"))).over(group))
+               .withColumn("_next_lost", F.min(F.when(F.col("_first_lost") > F.col("_top_lost"),
+                                                      F.col("_first_lost"))).over(group)))
+    gain_rank = F.when(F.col("_last_won") == F.col("_top_won"), F.col("_next_won")).otherwise(
+        F.col("_top_won"))
+    keep_rank = F.when(F.col("_first_lost") == F.col("_top_lost"), F.col("_next_lost")).otherwise(
+        F.col("_top_lost"))
+    summary = summary.withColumn("_gain_rank", gain_rank).withColumn("_keep_rank", keep_rank)
+    ranked = q.filter(F.col("seat_no").isNotNull()).select(*by, "seat_no", "_raw", unit)
+    gain = ranked.select(*by, F.col("seat_no").alias("_gain_rank"), F.col("_raw").alias("_gain_q"),
+                         F.col(unit).alias("gain_from"))
+    keep = ranked.select(*by, F.col("seat_no").alias("_keep_rank"), F.col("_raw").alias("_keep_q"),
+                         F.col(unit).alias("lose_to"))
+    joined = (summary.join(gain, [*by, "_gain_rank"], "left")
+              .join(keep, [*by, "_keep_rank"], "left"))
+    u = F.col(unit)
+    # Without a winning rival (no unit holds a seat yet) any quotient with votes wins.
+    to_gain = F.when(F.col("seats") < F.col("_n"),
+                     _fewest_votes_to_outrank(F.col("_d_gain"), F.col("_gain_q"),
+                                              F.col("gain_from"), u) - F.col("votes"))
+    spare = F.when(F.col("seats") >= 1,
+                   F.col("votes") - _fewest_votes_to_outrank(F.col("_d_keep"), F.col("_keep_q"),
+                                                             F.col("lose_to"), u))
+    return joined.select(*by, unit, "votes", "seats", to_gain.alias("votes_to_gain"),
+                         F.when(to_gain.isNotNull(), F.col("gain_from")).alias("gain_from"),
+                         spare.alias("votes_spare"),
+                         F.when(spare.isNotNull() & (F.col("_keep_q") > 0), F.col("lose_to"))
+                         .alias("lose_to"))

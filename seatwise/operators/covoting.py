@@ -272,3 +272,37 @@ def approx_covoter_counts(validated: DataFrame, lg_nom_entries: int = 14) -> Dat
     return (x.join(y, "contest_id").filter(F.col("party_x") < F.col("party_y"))
             .select(*PAIR_KEY, est.cast("long").alias("n_xy"))
             .filter(F.col("n_xy") > 0))
+
+
+PATTERN_COLUMNS = ("contest_id", "n_parties", "ballots", "list_only", "personal_only", "mixed",
+                   "share")
+
+
+def ballot_patterns(validated: DataFrame) -> DataFrame:
+    """How ballots split their votes: across how many parties, and by kind of vote.
+
+    Per contest and number of parties a ballot chose (0 when none of its
+    votes is valid, up to 5): the ballots, those whose valid votes are all
+    list votes, all personal votes, or both kinds mixed, and the share of the
+    contest's counted ballots.  Over-voted ballots are not counted.
+
+    The per-ballot step groups by (contest, voter) on rows already
+    partitioned by voter, so it adds no shuffle; the per-contest counts are
+    combined map-side, so a contest holding most ballots costs one row per
+    map task and party count.
+    """
+    counted = validated.filter(F.col("status") != "overvote")
+    valid = F.col("status") == "valid"
+    pos = F.col("list_position")
+    per_ballot = (counted.groupBy("contest_id", "voter_id")
+                  .agg(F.size(F.collect_set(F.when(valid, F.trim("party")))).alias("n_parties"),
+                       F.bool_or(valid & (pos == 0)).alias("has_list"),
+                       F.bool_or(valid & (pos > 0)).alias("has_personal")))
+    has_list, has_personal = F.col("has_list"), F.col("has_personal")
+    patterns = (per_ballot.groupBy("contest_id", F.col("n_parties").cast("int").alias("n_parties"))
+                .agg(F.count(F.lit(1)).alias("ballots"),
+                     F.count_if(has_list & ~has_personal).alias("list_only"),
+                     F.count_if(has_personal & ~has_list).alias("personal_only"),
+                     F.count_if(has_list & has_personal).alias("mixed")))
+    share = _ratio(F.col("ballots"), F.sum("ballots").over(Window.partitionBy("contest_id")))
+    return patterns.withColumn("share", share).select(*PATTERN_COLUMNS)

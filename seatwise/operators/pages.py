@@ -28,6 +28,10 @@ SUMMARY_LABELS = ("Partei + Personenstimmen", "Personenstimmen", "Name, Vorname"
 NON_PARTY_LABELS = ("Partei", "Wahlberechtigte", "Wähler:innen", "Ungültige Stimmzettel",
                     "Gültige Stimmen")
 
+# Turnout rows below the party list, in page order, and the column each becomes.
+TURNOUT_ROWS = (("Wahlberechtigte", "eligible_voters"), ("Wähler:innen", "voters"),
+                ("Ungültige Stimmzettel", "invalid_ballots"), ("Gültige Stimmen", "valid_votes"))
+
 LIST_VOTE_LABEL = "Parteistimmen"
 TABLES_PER_PAGE = 3
 
@@ -119,3 +123,16 @@ def page_vote_table(parsed: DataFrame) -> DataFrame:
     latest = latest_complete_pages(parsed).select("page_id")
     rows = complete_rows(parsed).join(latest, "page_id", "left_semi")
     return normalize_results(rows).select(*VOTE_TABLE_COLUMNS)
+
+
+def turnout(rows: DataFrame) -> DataFrame:
+    """Each page's turnout rows as one row: page_id, contest_id and the four counts.
+
+    A count missing from the page, or not a number, is NULL.
+    """
+    label = F.get(F.col("cells"), 0)
+    count = parse_votes(F.get(F.col("cells"), 1))
+    counts = [F.max(F.when(label == text, count)).cast("long").alias(column)
+              for text, column in TURNOUT_ROWS]
+    return (rows.filter((F.col("table_no") == 2) & label.isin(*[t for t, _ in TURNOUT_ROWS]))
+            .groupBy("page_id", "contest_id").agg(*counts))

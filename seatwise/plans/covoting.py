@@ -86,3 +86,8 @@ def approx_voter_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_covoter_counts(spark: SparkSession, base: str) -> DataFrame:
     return cv.approx_covoter_counts(validated_ballots(spark, base))
+
+
+def ballot_pattern_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per contest: ballots by number of parties chosen and by list/personal mix."""
+    return cv.ballot_patterns(validated_ballots(spark, base))

@@ -63,3 +63,18 @@ FRAC_COVOTERS_JOINT_SQL = _measure_sql("joint")
 FRAC_COVOTERS_ALL_SQL = _measure_sql("frac_all")
 DISSIM_VOTERS_X_SQL = _measure_sql("dissim_x")
 DISSIM_VOTERS_SYM_SQL = _measure_sql("dissim_sym")
+
+# Ballots per contest and number of parties chosen, by list/personal mix.
+BALLOT_PATTERN_COUNTS_SQL = "WITH" + VALIDATED_CTE + """,
+pb AS (
+  SELECT contest_id, voter_id,
+         count(DISTINCT CASE WHEN status = 'valid' THEN trim(party) END) AS n_parties,
+         bool_or(status = 'valid' AND list_position = 0) AS has_list,
+         bool_or(status = 'valid' AND list_position > 0) AS has_personal
+  FROM validated WHERE status <> 'overvote' GROUP BY 1, 2)
+SELECT contest_id, CAST(n_parties AS INT) AS n_parties, count(*) AS ballots,
+       count(*) FILTER (WHERE has_list AND NOT has_personal) AS list_only,
+       count(*) FILTER (WHERE has_personal AND NOT has_list) AS personal_only,
+       count(*) FILTER (WHERE has_list AND has_personal) AS mixed,
+       count(*) / sum(count(*)) OVER (PARTITION BY contest_id) AS share
+FROM pb GROUP BY 1, 2"""

@@ -131,3 +131,35 @@ def write_mandates_workbooks(spark: SparkSession, base: str, out: str | None = N
     stored = spark.read.parquet(f"{out}/report")
     stored.filter(F.col("status") != "written").write.mode("errorifexists").parquet(f"{out}/rejected")
     return stored.filter(F.col("status") == "written").select("contest_id", "rows_written")
+
+
+TURNOUT_COLUMNS = ("contest_id", "page_id", "eligible_voters", "voters", "invalid_ballots",
+                   "valid_votes", "turnout", "invalid_share", "precinct_votes", "diff", "match")
+
+
+def _ratio(num: str, den: str):
+    return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+
+def turnout_report(spark: SparkSession, base: str) -> DataFrame:
+    """Turnout of each contest from its latest complete page, against the precinct reports.
+
+    turnout is voters over eligible voters, invalid_share invalid ballots over
+    voters; precinct_votes sums the final precinct reports of the contest, and
+    diff is the page's valid votes minus that sum.  One row per contest with a
+    usable page; a zero or missing denominator gives NULL.
+    """
+    parsed = cut_lineage(html.parse_pages(tables.result_pages(spark, base)))
+    latest = pg.latest_complete_pages(parsed).select("page_id")
+    rows = pg.complete_rows(parsed).join(latest, "page_id", "left_semi")
+    counts = pg.turnout(rows)
+    precinct = (results(tables.precinct_reports(spark, base)).groupBy("contest_id")
+                .agg(F.sum("votes").cast("long").alias("precinct_votes")))
+    pages_with_turnout = latest.join(pg.page_summary(parsed), "page_id").select("page_id", "contest_id")
+    diff = F.col("valid_votes") - F.col("precinct_votes")
+    return (pages_with_turnout.join(counts, ["page_id", "contest_id"], "left")
+            .join(precinct, "contest_id", "left")
+            .select("contest_id", "page_id", "eligible_voters", "voters", "invalid_ballots",
+                    "valid_votes", _ratio("voters", "eligible_voters").alias("turnout"),
+                    _ratio("invalid_ballots", "voters").alias("invalid_share"), "precinct_votes",
+                    diff.alias("diff"), F.coalesce(diff == 0, F.lit(False)).alias("match")))

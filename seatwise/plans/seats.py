@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import allocation as al
-from seatwise.operators.apportionment import apportion, marginal_seats, quotient_table
+from seatwise.operators.apportionment import apportion, marginal_seats, quotient_table, seat_margins
 from seatwise.operators.results import current_counts, results
 from seatwise.session import cut_lineage
 from seatwise.sources import tables
@@ -159,3 +159,13 @@ def last_quotient(spark: SparkSession, base: str) -> DataFrame:
 def second_last_quotient(spark: SparkSession, base: str) -> DataFrame:
     return (_marginal(spark, base).groupBy("contest_id")
             .agg(F.max("second_last_quotient").alias("second_last_quotient")))
+
+
+def seat_change_margins(spark: SparkSession, base: str) -> DataFrame:
+    """Per qualified party: extra votes for one more seat and votes it can spare.
+
+    Under the contest's own method, holding the other parties' votes and the
+    set of qualified parties fixed.
+    """
+    return seat_margins(_qualified_units(spark, base), method="seat_method",
+                        first_divisor="first_divisor")

@@ -23,6 +23,7 @@ CASES = [
     (covoting.frac_covoters_all, sql.FRAC_COVOTERS_ALL_SQL),
     (covoting.dissim_voters_x, sql.DISSIM_VOTERS_X_SQL),
     (covoting.dissim_voters_sym, sql.DISSIM_VOTERS_SYM_SQL),
+    (covoting.ballot_pattern_counts, sql.BALLOT_PATTERN_COUNTS_SQL),
 ]
 
 
@@ -127,3 +128,25 @@ def test_approx_covoter_counts_within_bounds(spark, sf_dir):
             continue
         ok += abs(est - n_xy) <= 0.05 * n_xy + 0.01 * n_all
     assert ok >= 0.95 * len(exact)
+
+
+def test_example_ballot_patterns(spark):
+    # Made-up ballots: (voter, [(party, list_position), ...]); position 0 is the list vote.
+    ballots = {
+        1: [("A", 0), ("A", 1), ("A", 2)],              # one party, mixed
+        2: [("A", 1), ("B", 1)],                        # two parties, personal only
+        3: [("B", 0)],                                  # one party, list only
+        4: [("A", 0), ("A", 0)],                        # one party, list only
+        5: [("A", 0)] * 3 + [("B", 0)] * 3,             # six votes: over-voted, not counted
+        6: [(None, None)],                              # blank: no party
+        7: [("C", 9), ("B", 0)],                        # C's position is off its list
+        8: [("A", 0), ("B", 1), ("C", 0)],              # three parties, mixed
+    }
+    rows = [("X", v, no, p, pos) for v, votes in ballots.items()
+            for no, (p, pos) in enumerate(votes, start=1)]
+    df = spark.createDataFrame(rows, "contest_id string, voter_id long, vote_no int, party string, "
+                                     "list_position int")
+    roster = spark.createDataFrame([("X", "A", 1), ("X", "A", 2), ("X", "B", 1), ("X", "C", 1)],
+                                   "contest_id string, party string, list_position int")
+    got = {r.n_parties: tuple(r)[2:6] for r in cv.ballot_patterns(cv.ballots_validation(df, roster)).collect()}
+    assert got == {0: (1, 0, 0, 0), 1: (4, 3, 0, 1), 2: (1, 0, 1, 0), 3: (1, 0, 0, 1)}

@@ -170,3 +170,43 @@ def test_ingest_missing_is_incremental(spark, sf_dir):
     again = ingest.ingest_missing(fetches, store)
     assert spark.read.parquet(f"{store}/manifest").select("run_id").distinct().count() == runs
     assert again.count() == full.count()
+
+
+def test_example_turnout(spark):
+    # The second invented page lacks its invalid-ballot row and prints a non-number.
+    partial = [r for r in PARTY_ROWS if r[0] != "Ungültige Stimmzettel"]
+    partial = [["Wahlberechtigte", "n/a"] if r[0] == "Wahlberechtigte" else r for r in partial]
+    df = _pages_df(spark, [(200, _page(PARTY_ROWS, CAND_ROWS)), (200, _page(partial, CAND_ROWS))])
+    got = {r.page_id: tuple(r)[2:] for r in pg.turnout(pg.complete_rows(html.parse_pages(df))).collect()}
+    assert got == {1: (9, 8, 1, 7), 2: (None, 8, None, 7)}
+
+
+TURNOUT_LABELS = ("Wahlberechtigte", "Wähler:innen", "Ungültige Stimmzettel", "Gültige Stimmen")
+
+
+def test_turnout_report_matches_pages(spark, sf_dir):
+    report = {r.contest_id: r for r in ingest.turnout_report(spark, sf_dir).collect()}
+    latest = pg.latest_complete_pages(html.parse_pages(tables.result_pages(spark, sf_dir))).collect()
+    assert set(report) == {r.contest_id for r in latest}
+    docs = {r.page_id: r.html for r in tables.result_pages(spark, sf_dir)
+            .join(spark.createDataFrame([(r.page_id,) for r in latest], "page_id long"), "page_id")
+            .collect()}
+    for page in latest:
+        party_table = _regex_tables(docs[page.page_id])[1]
+        found = {row[0]: int(row[1].replace(".", "")) for row in party_table if row and row[0] in TURNOUT_LABELS}
+        r = report[page.contest_id]
+        assert r.page_id == page.page_id
+        assert (r.eligible_voters, r.voters, r.invalid_ballots, r.valid_votes) == tuple(
+            found[label] for label in TURNOUT_LABELS)
+        assert r.turnout == r.voters / r.eligible_voters
+        assert r.diff == r.valid_votes - r.precinct_votes
+
+
+def test_turnout_on_last_fetch_matches_precincts(spark, sf_dir):
+    report = ingest.turnout_report(spark, sf_dir)
+    fetches = tables.result_pages(spark, sf_dir)
+    last = fetches.groupBy("contest_id").agg(F.max("fetched_at").alias("fetched_at"))
+    on_last = report.join(fetches.select("page_id", "fetched_at"), "page_id").join(
+        last, ["contest_id", "fetched_at"], "left_semi")
+    assert on_last.count() > 0
+    assert on_last.filter(~F.col("match")).count() == 0
