@@ -8,7 +8,7 @@ with the highest revision; the vote table sums current counts over precincts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REPORT_KEY = ("contest_id", "precinct_id", "party", "list_position")
@@ -52,3 +52,21 @@ def merge_reports(current: DataFrame, incoming: DataFrame) -> DataFrame:
     both = current.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS))
     best = F.max(F.struct("revision", "received_at", "report_id", "votes", "reported_at")).alias("best")
     return both.groupBy(*REPORT_KEY).agg(best).select(*REPORT_KEY, "best.*")
+
+
+def precinct_results(reports: DataFrame) -> DataFrame:
+    """Per (contest_id, precinct_id, party): final votes, share of the precinct's votes, place.
+
+    Votes add the list and personal current counts (NULL as 0).  place ranks
+    the precinct's parties by votes, equal votes sharing a place; vote_share
+    is NULL in a precinct without votes.  The window per precinct holds one
+    row per party, however many reports were delivered.
+    """
+    per_party = (current_counts(reports)
+                 .groupBy("contest_id", "precinct_id", "party")
+                 .agg(F.sum(F.coalesce(F.col("votes"), F.lit(0))).cast("long").alias("votes")))
+    precinct = Window.partitionBy("contest_id", "precinct_id")
+    share = F.try_divide(F.col("votes").cast("double"), F.sum("votes").over(precinct).cast("double"))
+    place = F.rank().over(precinct.orderBy(F.col("votes").desc())).cast("int")
+    return per_party.select("contest_id", "precinct_id", "party", "votes", share.alias("vote_share"),
+                            place.alias("place"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.operators import allocation as al
 from seatwise.operators import cleaning as cl
 from seatwise.operators import reports as rp
+from seatwise.operators.results import precinct_results as per_precinct
 from seatwise.plans.seats import vote_table
 from seatwise.sources import tables
 
@@ -110,3 +111,8 @@ def seat_count_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     totals = al.party_totals(vote_table(spark, base))
     return rp.threshold_sensitivity(totals, tables.contests(spark, base))
+
+
+def precinct_results(spark: SparkSession, base: str) -> DataFrame:
+    """Each party's final votes, share and place in every precinct."""
+    return per_precinct(tables.precinct_reports(spark, base))

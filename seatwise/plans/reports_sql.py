@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the report jobs, built on the shared
 common-table expressions of the seat statements."""
 
-from seatwise.plans.seats_sql import MANDATES_CTE, QUALIFIED_CTE, quotients_cte
+from seatwise.plans.seats_sql import MANDATES_CTE, QUALIFIED_CTE, VOTE_TABLE_CTE, quotients_cte
 
 # Party labels from the lookup, for every party seen in the precinct reports.
 _LABELS = """,
@@ -169,3 +169,12 @@ THRESHOLD_SENSITIVITY_SQL = "WITH" + QUALIFIED_CTE.replace(
     "  FROM party_totals p JOIN contests c USING (contest_id)\n"
     "  CROSS JOIN (SELECT unnest([0.0, 0.03, 0.05, 0.10]::DOUBLE[]) AS threshold) t") + quotients_cte() + """
 SELECT real_contest AS contest_id, threshold, party, seats FROM seated"""
+
+# Final votes, share and place of each party per precinct.
+PRECINCT_RESULTS_SQL = "WITH" + VOTE_TABLE_CTE + """,
+pp AS (SELECT contest_id, precinct_id, party, CAST(SUM(COALESCE(votes, 0)) AS BIGINT) AS votes
+       FROM cur GROUP BY ALL)
+SELECT contest_id, precinct_id, party, votes,
+       CASE WHEN SUM(votes) OVER w = 0 THEN NULL ELSE votes / SUM(votes) OVER w END AS vote_share,
+       CAST(rank() OVER (w ORDER BY votes DESC) AS INT) AS place
+FROM pp WINDOW w AS (PARTITION BY contest_id, precinct_id)"""

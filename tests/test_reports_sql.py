@@ -25,6 +25,7 @@ CASES = [
     (reports.method_comparison, sql.METHOD_COMPARISON_SQL),
     (reports.seat_count_sensitivity, sql.SEAT_COUNT_SENSITIVITY_SQL),
     (reports.threshold_sensitivity, sql.THRESHOLD_SENSITIVITY_SQL),
+    (reports.precinct_results, sql.PRECINCT_RESULTS_SQL),
 ]
 
 
