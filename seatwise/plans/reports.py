@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatwise.operators import allocation as al
 from seatwise.operators import cleaning as cl
 from seatwise.operators import reports as rp
+from seatwise.operators.results import delivery_audit as audit_deliveries
 from seatwise.operators.results import precinct_results as per_precinct
 from seatwise.plans.seats import vote_table
 from seatwise.sources import tables
@@ -116,3 +117,8 @@ def threshold_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 def precinct_results(spark: SparkSession, base: str) -> DataFrame:
     """Each party's final votes, share and place in every precinct."""
     return per_precinct(tables.precinct_reports(spark, base))
+
+
+def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per contest: repeated, superseded, out-of-order, late and uncounted precinct reports."""
+    return audit_deliveries(tables.precinct_reports(spark, base))

@@ -178,3 +178,29 @@ SELECT contest_id, precinct_id, party, votes,
        CASE WHEN SUM(votes) OVER w = 0 THEN NULL ELSE votes / SUM(votes) OVER w END AS vote_share,
        CAST(rank() OVER (w ORDER BY votes DESC) AS INT) AS place
 FROM pp WINDOW w AS (PARTITION BY contest_id, precinct_id)"""
+
+# Delivery audit of the precinct reports per contest (late: 24 hours or more).
+DELIVERY_AUDIT_SQL = """
+WITH r AS (
+  SELECT contest_id, precinct_id, party, list_position, report_id, count(*) AS copies,
+         any_value(revision) AS revision, any_value(received_at) AS received_at,
+         any_value(reported_at) AS reported_at, any_value(votes) AS votes
+  FROM precinct_reports GROUP BY 1, 2, 3, 4, 5),
+a AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY contest_id, precinct_id, party, list_position
+                            ORDER BY revision DESC, received_at DESC, report_id DESC) = 1 AS cur,
+         COALESCE(max(revision) OVER (PARTITION BY contest_id, precinct_id, party, list_position
+                                      ORDER BY received_at, report_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > revision,
+                  false) AS ooo,
+         epoch_us(received_at) - epoch_us(reported_at) AS delay
+  FROM r)
+SELECT contest_id, count(*) AS reports, CAST(sum(copies - 1) AS BIGINT) AS repeated_rows,
+       count(*) FILTER (WHERE cur) AS counting_units, count(*) FILTER (WHERE NOT cur) AS superseded,
+       count(*) FILTER (WHERE ooo) AS out_of_order,
+       count(*) FILTER (WHERE delay >= 24 * 3600000000) AS late,
+       count(*) FILTER (WHERE votes IS NULL) AS null_votes,
+       count(*) FILTER (WHERE votes IS NULL AND cur) AS null_votes_current,
+       max(delay) / 3600000000.0 AS max_delay_hours
+FROM a GROUP BY 1"""

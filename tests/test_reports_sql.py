@@ -26,6 +26,7 @@ CASES = [
     (reports.seat_count_sensitivity, sql.SEAT_COUNT_SENSITIVITY_SQL),
     (reports.threshold_sensitivity, sql.THRESHOLD_SENSITIVITY_SQL),
     (reports.precinct_results, sql.PRECINCT_RESULTS_SQL),
+    (reports.delivery_audit, sql.DELIVERY_AUDIT_SQL),
 ]
 
 
