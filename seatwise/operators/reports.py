@@ -220,10 +220,11 @@ def seat_count_sensitivity(qualified: DataFrame) -> DataFrame:
     events = (q.filter((F.col("seat_no") <= F.col("total_seats")) & (F.col("votes") > 0))
               .select("contest_id", "party", F.col("seat_no").cast("int").alias("house_size"),
                       F.lit(1).alias("gained")))
+    # sequence(1, 0) counts down to [1, 0], so a contest without seats gets no sizes at all.
+    n = F.col("total_seats")
     grid = units.select("contest_id", "party",
-                        F.explode(F.sequence(F.lit(1), F.greatest(F.col("total_seats"), F.lit(0))))
-                        .alias("house_size"), F.lit(0).alias("gained"))
-    grid = grid.filter(F.col("house_size") >= 1)
+                        F.explode(F.when(n >= 1, F.sequence(F.lit(1), n))).alias("house_size"),
+                        F.lit(0).alias("gained"))
     running = Window.partitionBy("contest_id", "party").orderBy("house_size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (grid.unionByName(events)

@@ -180,6 +180,21 @@ def test_house_monotone_and_order_free(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+
+def test_sensitivity_equals_each_house_size(spark):
+    """Every house size re-apportioned on its own; no seats means no sizes at all."""
+    cases = {"zero": ([50, 30], 0, "sainte_lague", None), "one": ([50, 30, 20], 1, "dhondt", None),
+             "sl07": ([620, 250, 90, 40], 8, "sainte_lague", 0.7), "ad": ([9, 3, 1], 4, "adams", None),
+             "hh": ([500, 300, 10], 6, "huntington_hill", None)}
+    got = {(r.contest_id, r.house_size, r.party): r.seats
+           for r in rp.seat_count_sensitivity(_units(spark, cases)).collect()}
+    want = {}
+    for cid, (votes, n, method, fd) in cases.items():
+        for size in range(1, n + 1):
+            for i, won in enumerate(award_one_by_one(votes, size, method, fd)):
+                want[(cid, size, "ABCDEFGH"[i])] = won
+    assert got == want
+
 # A small invented election: contest X (7 seats) and Y (4 seats), 5 % threshold.
 LIST_VOTES = {("X", "A"): 300, ("X", "B"): 160, ("X", "C"): 30, ("X", "D"): 25, ("Y", "E"): 300}
 CANDIDATE_VOTES = {("X", "A"): [100, 10, 5, 15, 20, 90, 60], ("X", "B"): [30, 60, 60],
