@@ -243,3 +243,20 @@ def threshold_sensitivity(totals: DataFrame, contests: DataFrame,
     seated = apportion(units, by=["contest_id", "threshold"], unit="party", method="seat_method",
                        first_divisor="first_divisor")
     return seated.select("contest_id", "threshold", "party", "seats")
+
+
+def strongholds(precinct_results: DataFrame, k: int = 5) -> DataFrame:
+    """Each party's k precincts of highest vote share in its contest.
+
+    Ordered by share, then votes (both descending), then precinct id; precincts
+    without votes are left out.  The rank filter lets Spark keep the k best
+    rows per party in every task before the shuffle, so a contest holding most
+    precincts never sends them all to one task.
+    """
+    w = Window.partitionBy("contest_id", "party").orderBy(
+        F.col("vote_share").desc(), F.col("votes").desc(), F.col("precinct_id").asc())
+    return (precinct_results.filter(F.col("vote_share").isNotNull())
+            .withColumn("rank", F.row_number().over(w))
+            .filter(F.col("rank") <= k)
+            .select("contest_id", "party", F.col("rank").cast("int").alias("rank"), "precinct_id",
+                    "votes", "vote_share"))

@@ -122,3 +122,8 @@ def precinct_results(spark: SparkSession, base: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     """Per contest: repeated, superseded, out-of-order, late and uncounted precinct reports."""
     return audit_deliveries(tables.precinct_reports(spark, base))
+
+
+def party_strongholds(spark: SparkSession, base: str) -> DataFrame:
+    """Each party's five precincts of highest vote share."""
+    return rp.strongholds(per_precinct(tables.precinct_reports(spark, base)), 5)

@@ -204,3 +204,16 @@ SELECT contest_id, count(*) AS reports, CAST(sum(copies - 1) AS BIGINT) AS repea
        count(*) FILTER (WHERE votes IS NULL AND cur) AS null_votes_current,
        max(delay) / 3600000000.0 AS max_delay_hours
 FROM a GROUP BY 1"""
+
+# Each party's five precincts of highest vote share.
+PARTY_STRONGHOLDS_SQL = "WITH" + VOTE_TABLE_CTE + """,
+pp AS (SELECT contest_id, precinct_id, party, CAST(SUM(COALESCE(votes, 0)) AS BIGINT) AS votes
+       FROM cur GROUP BY ALL),
+sh AS (SELECT *, CASE WHEN SUM(votes) OVER (PARTITION BY contest_id, precinct_id) = 0 THEN NULL
+                      ELSE votes / SUM(votes) OVER (PARTITION BY contest_id, precinct_id) END AS vote_share
+       FROM pp),
+rk AS (SELECT *, row_number() OVER (PARTITION BY contest_id, party
+                                    ORDER BY vote_share DESC, votes DESC, precinct_id) AS rank
+       FROM sh WHERE vote_share IS NOT NULL)
+SELECT contest_id, party, CAST(rank AS INT) AS rank, precinct_id, votes, vote_share
+FROM rk WHERE rank <= 5"""

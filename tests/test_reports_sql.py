@@ -27,6 +27,7 @@ CASES = [
     (reports.threshold_sensitivity, sql.THRESHOLD_SENSITIVITY_SQL),
     (reports.precinct_results, sql.PRECINCT_RESULTS_SQL),
     (reports.delivery_audit, sql.DELIVERY_AUDIT_SQL),
+    (reports.party_strongholds, sql.PARTY_STRONGHOLDS_SQL),
 ]
 
 
