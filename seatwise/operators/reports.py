@@ -94,31 +94,27 @@ def mandates_long(mandates: DataFrame) -> DataFrame:
                        elected.alias("elected"))
 
 
-def _models_frame(values: DataFrame, column: str) -> DataFrame:
-    """Every model paired with every value of ``values.column`` (no cross join)."""
-    models = F.explode(F.array(*[F.lit(m) for m in MODELS]))
-    return values.select(models.alias("model"), column)
-
-
 def representation(elected: DataFrame, attribute: str, always: Sequence[str]) -> DataFrame:
     """Count and share of each attribute value among the elected, per model, contests pooled.
 
     ``elected`` has one row per elected candidate and model, with ``attribute``
-    (rows with a NULL attribute are left out).  Values in ``always`` appear even
-    when empty (n = 0); share is NULL for a model electing nobody.
+    (rows with a NULL attribute are left out).  Every value seen under any
+    model, and every value in ``always``, gets a row for each model (n = 0 when
+    empty); share is NULL for a model electing nobody.  The elected rows feed a
+    single aggregation with one count per model, so their plan runs once.
     """
     known = elected.filter(F.col(attribute).isNotNull())
-    counts = known.groupBy("model", attribute).agg(F.count(F.lit(1)).alias("n"))
+    per_model = [F.count_if(F.col("model") == m).alias(m) for m in MODELS]
+    counts = known.groupBy(attribute).agg(*per_model)
     spark = elected.sparkSession
-    fixed = spark.createDataFrame([(v,) for v in always], f"{attribute} string")
-    values = fixed.unionByName(known.select(attribute)).distinct()
-    grid = _models_frame(values, attribute)
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    zeros = spark.createDataFrame([(v, *([0] * len(MODELS))) for v in always],
+                                  f"{attribute} string, " + ", ".join(f"{m} long" for m in MODELS))
+    wide = (counts.unionByName(zeros).groupBy(attribute)
+            .agg(*[F.sum(m).cast("long").alias(m) for m in MODELS]))
+    long = wide.unpivot([attribute], list(MODELS), "model", "n")
     total = F.sum("n").over(Window.partitionBy("model"))
-    return (grid.join(counts, ["model", attribute], "left")
-            .withColumn("n", n)
-            .withColumn("share", F.when(total > 0, F.col("n") / total))
-            .select("model", attribute, "n", "share"))
+    return (long.withColumn("share", F.when(total > 0, F.col("n") / total))
+            .select("model", attribute, F.col("n").cast("long").alias("n"), "share"))
 
 
 def gender_representation(long: DataFrame, attributes: DataFrame) -> DataFrame:
