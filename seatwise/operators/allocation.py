@@ -136,20 +136,22 @@ def nth_lowest(ranked: DataFrame, quotas: DataFrame, n: str = "person_seats",
     """Per qualified party, the n-th smallest ``value`` of its candidates, counting repeats.
 
     0 when n is 0; NULL when n exceeds the number of candidates.  Uses a
-    window position rather than collecting a party's values into one array.
+    window position rather than collecting a party's values into one array,
+    and joins the quotas once (a party without candidates keeps one row with
+    no value), so their plan runs once.
     """
     key = ["contest_id", "party"]
-    w = Window.partitionBy(*key).orderBy(F.col(value).asc(), F.col("list_position").asc())
-    positioned = (ranked.join(quotas.select(*key, n), key)
-                  .withColumn("_pos", F.row_number().over(w)))
-    picked = (positioned.groupBy(*key)
-              .agg(F.max(F.when(F.col("_pos") == F.col(n), F.col(value))).alias("_nth"),
-                   F.count(F.lit(1)).alias("_count")))
+    joined = quotas.select(*key, n).join(ranked.select(*key, value, "list_position"), key, "left")
+    w = Window.partitionBy(*key).orderBy(F.col(value).asc_nulls_last(), F.col("list_position").asc())
+    picked = (joined.withColumn("_pos", F.row_number().over(w))
+              .groupBy(*key)
+              .agg(F.max(n).alias(n),
+                   F.max(F.when(F.col("_pos") == F.col(n), F.col(value))).alias("_nth"),
+                   F.count(value).alias("_count")))
     cutoff = (F.when(F.col(n) == 0, F.lit(0))
-              .when(F.col(n) > F.coalesce(F.col("_count"), F.lit(0)), F.lit(None))
+              .when(F.col(n) > F.col("_count"), F.lit(None))
               .otherwise(F.col("_nth")))
-    return (quotas.join(picked, key, "left")
-            .select(*key, n, cutoff.cast("int").alias("cutoff")))
+    return picked.select(*key, n, cutoff.cast("int").alias("cutoff"))
 
 
 def with_outcomes(candidates: DataFrame) -> DataFrame:
