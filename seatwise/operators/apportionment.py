@@ -157,8 +157,10 @@ def seat_margins(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: st
     holding s seats wins seat s + 1 as soon as its quotient votes / d(s + 1)
     outranks the weakest winning quotient of the other units, and keeps its s
     seats while votes / d(s) still outranks their strongest losing quotient.
-    Those two rival quotients are found from each unit's last winning and
-    first losing seat rank, so no unit is ever paired with every other.
+    Both rivals come from windows over the group's ranked quotients (the
+    weakest winning quotient and its unit, the weakest winning quotient of
+    any other unit, and likewise for losing ones), so no unit is paired with
+    every other and the plan needs no join or shuffle beyond the ranking.
 
     Returns (*by, unit, votes, seats, votes_to_gain, gain_from, votes_spare,
     lose_to): the fewest extra votes that win one more seat and the unit whose
@@ -172,39 +174,51 @@ def seat_margins(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: st
     """
     by = list(by)
     q = _quotient_rows(units, by, unit, votes, seats, method, first_divisor)
-    n = F.col(seats)
-    won = F.coalesce((F.col("seat_no") <= n) & (F.col(votes) > 0), F.lit(False))
+    n, seat_no, u = F.col(seats), F.col("seat_no"), F.col(unit)
+    won = F.coalesce((seat_no <= n) & (F.col(votes) > 0), F.lit(False))
     per_unit = Window.partitionBy(*by, unit)
-    q = q.withColumn("_won", won).withColumn("_s", F.count_if(won).over(per_unit))
-    summary = (q.groupBy(*by, unit)
-               .agg(F.first(votes).cast("long").alias("votes"),
-                    F.first(seats).alias("_n"),
-                    F.first("_s").cast("long").alias("seats"),
-                    F.max(F.when(F.col("_won"), F.col("seat_no"))).alias("_last_won"),
-                    F.min(F.when(~F.col("_won"), F.col("seat_no"))).alias("_first_lost"),
-                    F.max(F.when(F.col("k") == F.col("_s") + 1, F.col("_d"))).alias("_d_gain"),
-                    F.max(F.when(F.col("k") == F.col("_s"), F.col("_d"))).alias("_d_keep")))
     group = Window.partitionBy(*by)
-    top_won = F.max("_last_won").over(group)
-    top_lost = F.min("_first_lost").over(group)
-    summary = (summary.withColumn("_top_won", top_won).withColumn("_top_lost", top_lost)
-               .withColumn("_next_won", F.max(F.when(F.col("_last_won") < F.col("_top_won"),
-                                                     F.col("_last_won"))).over(group))
-               .withColumn("_next_lost", F.min(F.when(F.col("_first_lost") > F.col("_top_lost"),
-                                                      F.col("_first_lost"))).over(group)))
-    gain_rank = F.when(F.col("_last_won") == F.col("_top_won"), F.col("_next_won")).otherwise(
-        F.col("_top_won"))
-    keep_rank = F.when(F.col("_first_lost") == F.col("_top_lost"), F.col("_next_lost")).otherwise(
-        F.col("_top_lost"))
-    summary = summary.withColumn("_gain_rank", gain_rank).withColumn("_keep_rank", keep_rank)
-    ranked = q.filter(F.col("seat_no").isNotNull()).select(*by, "seat_no", "_raw", unit)
-    gain = ranked.select(*by, F.col("seat_no").alias("_gain_rank"), F.col("_raw").alias("_gain_q"),
-                         F.col(unit).alias("gain_from"))
-    keep = ranked.select(*by, F.col("seat_no").alias("_keep_rank"), F.col("_raw").alias("_keep_q"),
-                         F.col(unit).alias("lose_to"))
-    joined = (summary.join(gain, [*by, "_gain_rank"], "left")
-              .join(keep, [*by, "_keep_rank"], "left"))
-    u = F.col(unit)
+
+    def at_seat(rank: str, value: Column) -> Column:
+        """``value`` of the quotient row holding seat rank ``rank`` (one per group)."""
+        return F.max(F.when(seat_no == F.col(rank), value)).over(group)
+
+    # The weakest winning quotient and its unit; the weakest winning quotient of
+    # any other unit.  Likewise for the strongest losing quotient.
+    q = (q.withColumn("_won", won)
+         .withColumn("_s", F.count_if(won).over(per_unit))
+         .withColumn("_top_won", F.max(F.when(won, seat_no)).over(group))
+         .withColumn("_top_lost", F.min(F.when(~won, seat_no)).over(group))
+         .withColumn("_last_unit", at_seat("_top_won", u))
+         .withColumn("_next_unit", at_seat("_top_lost", u))
+         .withColumn("_second_won", F.max(F.when(won & (u != F.col("_last_unit")), seat_no)).over(group))
+         .withColumn("_second_lost", F.min(F.when(~won & (u != F.col("_next_unit")), seat_no))
+                     .over(group))
+         .withColumn("_q_top_won", at_seat("_top_won", F.col("_raw")))
+         .withColumn("_q_second_won", at_seat("_second_won", F.col("_raw")))
+         .withColumn("_u_second_won", at_seat("_second_won", u))
+         .withColumn("_q_top_lost", at_seat("_top_lost", F.col("_raw")))
+         .withColumn("_q_second_lost", at_seat("_second_lost", F.col("_raw")))
+         .withColumn("_u_second_lost", at_seat("_second_lost", u)))
+    group_values = ("_last_unit", "_next_unit", "_q_top_won", "_q_second_won", "_u_second_won",
+                    "_q_top_lost", "_q_second_lost", "_u_second_lost")
+    joined = (q.groupBy(*by, unit)
+              .agg(F.first(votes).cast("long").alias("votes"),
+                   F.first(seats).alias("_n"),
+                   F.first("_s").cast("long").alias("seats"),
+                   F.max(F.when(F.col("k") == F.col("_s") + 1, F.col("_d"))).alias("_d_gain"),
+                   F.max(F.when(F.col("k") == F.col("_s"), F.col("_d"))).alias("_d_keep"),
+                   *[F.first(c).alias(c) for c in group_values]))
+    is_last = F.coalesce(u == F.col("_last_unit"), F.lit(False))
+    is_next = F.coalesce(u == F.col("_next_unit"), F.lit(False))
+    joined = (joined
+              .withColumn("_gain_q", F.when(is_last, F.col("_q_second_won")).otherwise(F.col("_q_top_won")))
+              .withColumn("gain_from", F.when(is_last, F.col("_u_second_won"))
+                          .otherwise(F.col("_last_unit")))
+              .withColumn("_keep_q", F.when(is_next, F.col("_q_second_lost"))
+                          .otherwise(F.col("_q_top_lost")))
+              .withColumn("lose_to", F.when(is_next, F.col("_u_second_lost"))
+                          .otherwise(F.col("_next_unit"))))
     # Without a winning rival (no unit holds a seat yet) any quotient with votes wins.
     to_gain = F.when(F.col("seats") < F.col("_n"),
                      _fewest_votes_to_outrank(F.col("_d_gain"), F.col("_gain_q"),
