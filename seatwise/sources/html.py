@@ -125,10 +125,17 @@ def extract_tables(html: str | None, css_class: str = RESULT_CLASS) -> list[list
     return collector.tables
 
 
+# Largest number of parsed rows handed back to Spark at once, so a batch of
+# long pages never turns into one huge frame in the Python worker.
+OUTPUT_ROWS = 65_536
+
+_OUTPUT_COLUMNS = ("page_id", "contest_id", "fetched_at", "http_status", "n_tables", "table_no",
+                   "row_no", "cells")
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame], css_class: str) -> Iterator[pd.DataFrame]:
+    out = {k: [] for k in _OUTPUT_COLUMNS}
     for batch in batches:
-        out = {k: [] for k in ("page_id", "contest_id", "fetched_at", "http_status", "n_tables",
-                               "table_no", "row_no", "cells")}
         for page_id, contest_id, fetched_at, status, html in zip(
                 batch["page_id"], batch["contest_id"], batch["fetched_at"], batch["http_status"],
                 batch["html"]):
@@ -144,6 +151,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame], css_class: str) -> Iterator[
                 out["table_no"].append(table_no)
                 out["row_no"].append(row_no)
                 out["cells"].append(cells)
+            if len(out["page_id"]) >= OUTPUT_ROWS:
+                yield pd.DataFrame(out)
+                out = {k: [] for k in _OUTPUT_COLUMNS}
+    if out["page_id"]:
         yield pd.DataFrame(out)
 
 

@@ -7,6 +7,7 @@ import html as htmlmod
 import re
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from seatwise.operators import pages as pg
@@ -210,3 +211,16 @@ def test_turnout_on_last_fetch_matches_precincts(spark, sf_dir):
         last, ["contest_id", "fetched_at"], "left_semi")
     assert on_last.count() > 0
     assert on_last.filter(~F.col("match")).count() == 0
+
+
+def test_parser_output_is_chunked(monkeypatch):
+    docs = [_page(PARTY_ROWS, CAND_ROWS), None, _page(PARTY_ROWS[:2], CAND_ROWS[:3])]
+    batch = pd.DataFrame({"page_id": [1, 2, 3], "contest_id": ["a", "b", "c"],
+                          "fetched_at": [dt.datetime(2023, 5, 14, 20)] * 3,
+                          "http_status": [200, 404, 200], "html": docs})
+    whole = pd.concat(list(html._parse_batches(iter([batch]), html.RESULT_CLASS)), ignore_index=True)
+    monkeypatch.setattr(html, "OUTPUT_ROWS", 4)
+    parts = list(html._parse_batches(iter([batch, batch.iloc[:0]]), html.RESULT_CLASS))
+    assert len(parts) > 1
+    assert all(len(p) > 0 for p in parts)
+    pd.testing.assert_frame_equal(pd.concat(parts, ignore_index=True), whole)
