@@ -16,6 +16,12 @@ DEFAULT_CONF = {
     # most 64 MB, however long the pages or files are.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
+    # Stream state (every ballot's vote rows, every precinct key's latest
+    # report) lives in RocksDB on local disk rather than on the JVM heap; each
+    # micro-batch uploads only its changes to the checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

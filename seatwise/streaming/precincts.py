@@ -8,7 +8,8 @@ revisions, and held in Spark's state store with no Python per key.  In update
 mode each micro-batch yields only the keys it changed; these go to a
 versioned log, and the totals sum each key's latest count.  There is no
 watermark, so late reports count however late they are; the state is one row
-per precinct key.
+per precinct key (in RocksDB with the settings of
+:func:`seatwise.session.build_session`).
 """
 
 from __future__ import annotations
