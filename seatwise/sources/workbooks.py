@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
@@ -208,7 +209,8 @@ def write_workbooks(df: DataFrame, out_dir: str, key: str = "contest_id") -> Dat
         data = encode_workbook(columns, records, sheet_name=name[-31:])
         os.makedirs(target, exist_ok=True)
         final = os.path.join(target, workbook_name(name))
-        tmp = final + ".part"
+        # A per-attempt name: a retried or speculative attempt never shares a half-written file.
+        tmp = f"{final}.{uuid.uuid4().hex}.part"
         with open(tmp, "wb") as fh:
             fh.write(data)
         os.replace(tmp, final)
