@@ -136,3 +136,30 @@ def turnout(rows: DataFrame) -> DataFrame:
               for text, column in TURNOUT_ROWS]
     return (rows.filter((F.col("table_no") == 2) & label.isin(*[t for t, _ in TURNOUT_ROWS]))
             .groupBy("page_id", "contest_id").agg(*counts))
+
+
+PROGRESS_COLUMNS = ("contest_id", "fetch_no", "page_id", "fetched_at", "http_status", "complete",
+                    "valid_votes", "votes_added", "used")
+
+
+def count_progress(parsed: DataFrame) -> DataFrame:
+    """Every fetch of each contest's page in fetch order, with the count it showed.
+
+    complete marks a usable fetch (status 200, all three tables); valid_votes
+    is the page's valid-vote turnout row (NULL when the party table is missing
+    or cut off); votes_added is the change from the latest earlier fetch that
+    showed a count; used marks the fetch the vote table is built from.  The
+    windows hold one contest's fetches, a handful each.
+    """
+    summary = page_summary(parsed)
+    valid = turnout(parsed.filter(F.col("table_no") >= 1)).select("page_id", "valid_votes")
+    used = latest_complete_pages(parsed).select("page_id", F.lit(True).alias("_used"))
+    order = Window.partitionBy("contest_id").orderBy("fetched_at", "page_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("valid_votes", ignorenulls=True).over(earlier)
+    complete = (F.col("http_status") == 200) & (F.col("n_tables") >= TABLES_PER_PAGE)
+    return (summary.join(valid, "page_id", "left").join(used, "page_id", "left")
+            .select("contest_id", F.row_number().over(order).cast("int").alias("fetch_no"),
+                    "page_id", "fetched_at", "http_status", complete.alias("complete"),
+                    "valid_votes", (F.col("valid_votes") - before).alias("votes_added"),
+                    F.coalesce(F.col("_used"), F.lit(False)).alias("used")))

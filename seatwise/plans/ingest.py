@@ -163,3 +163,9 @@ def turnout_report(spark: SparkSession, base: str) -> DataFrame:
                     "valid_votes", _ratio("voters", "eligible_voters").alias("turnout"),
                     _ratio("invalid_ballots", "voters").alias("invalid_share"), "precinct_votes",
                     diff.alias("diff"), F.coalesce(diff == 0, F.lit(False)).alias("match")))
+
+
+def count_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Each contest's page fetches in order, with the valid votes each showed."""
+    return pg.count_progress(cut_lineage(html.parse_pages(tables.result_pages(spark, base)))).select(
+        *pg.PROGRESS_COLUMNS)

@@ -224,3 +224,33 @@ def test_parser_output_is_chunked(monkeypatch):
     assert len(parts) > 1
     assert all(len(p) > 0 for p in parts)
     pd.testing.assert_frame_equal(pd.concat(parts, ignore_index=True), whole)
+
+
+def test_count_progress_matches_pages(spark, sf_dir):
+    got = {r.page_id: r for r in ingest.count_progress(spark, sf_dir).collect()}
+    fetches = tables.result_pages(spark, sf_dir).collect()
+    assert set(got) == {f.page_id for f in fetches}
+    by_contest = {}
+    for f in fetches:
+        by_contest.setdefault(f.contest_id, []).append(f)
+    checked = 0
+    for contest, pages in by_contest.items():
+        pages.sort(key=lambda f: (f.fetched_at, f.page_id))
+        last = None
+        for no, f in enumerate(pages, start=1):
+            r = got[f.page_id]
+            assert (r.contest_id, r.fetch_no) == (contest, no)
+            tables_found = _regex_tables(f.html) if f.html else []
+            valid = None
+            if f.http_status == 200 and len(tables_found) >= 2:
+                rows = {row[0]: row[1] for row in tables_found[1] if len(row) >= 2}
+                if "Gültige Stimmen" in rows:
+                    valid = int(rows["Gültige Stimmen"].replace(".", ""))
+            assert r.valid_votes == valid
+            assert r.votes_added == (None if valid is None or last is None else valid - last)
+            last = valid if valid is not None else last
+            checked += 1
+        used = [got[f.page_id] for f in pages if got[f.page_id].used]
+        complete = [got[f.page_id] for f in pages if got[f.page_id].complete]
+        assert used == complete[-1:]
+    assert checked == len(fetches)
