@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatwise.operators import covoting as cv
 from seatwise.plans import covoting
@@ -130,6 +131,36 @@ def test_approx_covoter_counts_within_bounds(spark, sf_dir):
     assert ok >= 0.95 * len(exact)
 
 
+
+def test_sketches_in_estimation_mode(spark):
+    """200,000 made-up voters: far more than the sketches hold exactly."""
+    n = 200_000
+    rules = {"A": lambda i: True, "B": lambda i: i % 3 == 0, "C": lambda i: i % 7 == 0,
+             "D": lambda i: i % 50 == 1}
+    ids = spark.range(n).withColumnRenamed("id", "voter_id")
+    conds = {"A": F.lit(True), "B": F.col("voter_id") % 3 == 0, "C": F.col("voter_id") % 7 == 0,
+             "D": F.col("voter_id") % 50 == 1}
+    frames = [ids.filter(cond).select(F.lit("X").alias("contest_id"), "voter_id",
+                                      F.lit(no).alias("vote_no"), F.lit(p).alias("party"),
+                                      F.lit(0).alias("list_position"))
+              for no, (p, cond) in enumerate(conds.items(), start=1)]
+    ballots = frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3])
+    roster = spark.createDataFrame([("X", p, 1) for p in rules],
+                                   "contest_id string, party string, list_position int")
+    validated = cv.ballots_validation(ballots, roster)
+    members = {p: {i for i in range(n) if rule(i)} for p, rule in rules.items()}
+    voters = {(r.contest_id, r.party): r.voters for r in cv.approx_voter_counts(validated).collect()}
+    exact = {("X", p): len(m) for p, m in members.items()} | {("X", None): n}
+    assert set(voters) == set(exact)
+    for k, v in exact.items():
+        assert abs(voters[k] - v) <= 0.02 * v, (k, voters[k], v)
+    pairs = {(r.party_x, r.party_y): r.n_xy for r in cv.approx_covoter_counts(validated).collect()}
+    for x in rules:
+        for y in rules:
+            if x < y:
+                both = len(members[x] & members[y])
+                assert abs(pairs[(x, y)] - both) <= 0.05 * both + 0.01 * n, (x, y, pairs[(x, y)], both)
+
 def test_example_ballot_patterns(spark):
     # Made-up ballots: (voter, [(party, list_position), ...]); position 0 is the list vote.
     ballots = {
