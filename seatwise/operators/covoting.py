@@ -306,3 +306,27 @@ def ballot_patterns(validated: DataFrame) -> DataFrame:
                      F.count_if(has_list & has_personal).alias("mixed")))
     share = _ratio(F.col("ballots"), F.sum("ballots").over(Window.partitionBy("contest_id")))
     return patterns.withColumn("share", share).select(*PATTERN_COLUMNS)
+
+
+LOYALTY_COLUMNS = ("contest_id", "party", "voters", "loyal", "loyal_share", "mean_votes")
+
+
+def party_loyalty(validated: DataFrame) -> DataFrame:
+    """How faithful each party's voters are: all their valid votes to it, or split.
+
+    Per (contest, party) chosen by at least one voter: voters (n_x), loyal =
+    those whose valid votes all went to the party, loyal_share = loyal /
+    voters, and mean_votes = the average number of valid votes its voters gave
+    it.  Over-voted ballots do not count.  The per-voter steps run on the
+    partitioning by voter that validation already made; only per-party partial
+    counts are shuffled.
+    """
+    matrix = voter_party_matrix(validated)
+    per_voter = Window.partitionBy("contest_id", "voter_id")
+    loyal = F.col("votes") == F.sum("votes").over(per_voter)
+    counts = (matrix.withColumn("_loyal", loyal)
+              .groupBy("contest_id", "party")
+              .agg(F.count(F.lit(1)).alias("voters"), F.count_if("_loyal").alias("loyal"),
+                   F.avg("votes").alias("mean_votes")))
+    return counts.withColumn("loyal_share", _ratio(F.col("loyal"), F.col("voters"))).select(
+        *LOYALTY_COLUMNS)

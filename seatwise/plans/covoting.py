@@ -91,3 +91,8 @@ def approx_covoter_counts(spark: SparkSession, base: str) -> DataFrame:
 def ballot_pattern_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per contest: ballots by number of parties chosen and by list/personal mix."""
     return cv.ballot_patterns(validated_ballots(spark, base))
+
+
+def party_loyalty(spark: SparkSession, base: str) -> DataFrame:
+    """Per contest and party: voters, those giving it all their valid votes, mean votes given."""
+    return cv.party_loyalty(validated_ballots(spark, base))

@@ -78,3 +78,12 @@ SELECT contest_id, CAST(n_parties AS INT) AS n_parties, count(*) AS ballots,
        count(*) FILTER (WHERE has_list AND has_personal) AS mixed,
        count(*) / sum(count(*)) OVER (PARTITION BY contest_id) AS share
 FROM pb GROUP BY 1, 2"""
+
+# Per party: its voters, those who gave it all their valid votes, mean votes given.
+PARTY_LOYALTY_SQL = "WITH" + VALIDATED_CTE + """,
+m AS (SELECT contest_id, voter_id, trim(party) AS party, count(*) AS votes
+      FROM validated WHERE status = 'valid' GROUP BY ALL),
+t AS (SELECT *, votes = sum(votes) OVER (PARTITION BY contest_id, voter_id) AS loyal FROM m)
+SELECT contest_id, party, count(*) AS voters, count(*) FILTER (WHERE loyal) AS loyal,
+       count(*) FILTER (WHERE loyal) / count(*) AS loyal_share, avg(votes) AS mean_votes
+FROM t GROUP BY 1, 2"""

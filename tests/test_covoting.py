@@ -25,6 +25,7 @@ CASES = [
     (covoting.dissim_voters_x, sql.DISSIM_VOTERS_X_SQL),
     (covoting.dissim_voters_sym, sql.DISSIM_VOTERS_SYM_SQL),
     (covoting.ballot_pattern_counts, sql.BALLOT_PATTERN_COUNTS_SQL),
+    (covoting.party_loyalty, sql.PARTY_LOYALTY_SQL),
 ]
 
 
@@ -181,3 +182,14 @@ def test_example_ballot_patterns(spark):
                                    "contest_id string, party string, list_position int")
     got = {r.n_parties: tuple(r)[2:6] for r in cv.ballot_patterns(cv.ballots_validation(df, roster)).collect()}
     assert got == {0: (1, 0, 0, 0), 1: (4, 3, 0, 1), 2: (1, 0, 1, 0), 3: (1, 0, 0, 1)}
+
+
+def test_example_party_loyalty(spark):
+    ballots, roster = _example_frames(spark)
+    got = {r.party: r for r in cv.party_loyalty(cv.ballots_validation(ballots, roster)).collect()}
+    # Voters of A: 1, 2, 3, 6, 7, 8; all five votes to A from 1, 7 and 8.
+    assert (got["A"].voters, got["A"].loyal) == (6, 3)
+    assert got["A"].mean_votes == pytest.approx((5 + 3 + 1 + 4 + 5 + 5) / 6)
+    # Voters of B: 2, 3, 4, 5, 6; only voter 4 gave B all its votes.
+    assert (got["B"].voters, got["B"].loyal) == (5, 1)
+    assert (got["C"].voters, got["C"].loyal, got["C"].loyal_share) == (2, 0, 0.0)
