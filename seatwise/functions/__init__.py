@@ -9,6 +9,7 @@ from seatwise.functions.columns import (
     recode_gender,
     recode_migration,
     strip_first_die,
+    strip_whitespace,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "recode_gender",
     "recode_migration",
     "strip_first_die",
+    "strip_whitespace",
 ]

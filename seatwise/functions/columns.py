@@ -42,6 +42,14 @@ def divisor(method: Column | str, k: Column | str,
     return F.when((_col(k) == 1) & fd.isNotNull(), fd.cast("double")).otherwise(base)
 
 
+def strip_whitespace(text: Column | str) -> Column:
+    """``text`` without leading and trailing white space (blanks, tabs, line breaks).
+
+    Unlike ``trim``, which removes only blanks.
+    """
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def parse_position(text: Column | str) -> Column:
     """A list position printed on a page: the integer, or 0 when empty or not a number."""
     return F.coalesce(F.trim(_col(text)).try_cast("int"), F.lit(0))

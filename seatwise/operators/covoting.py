@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.columns import strip_whitespace
 from seatwise.operators.cleaning import broadcast_if_small
 
 MAX_VOTES = 5
@@ -32,7 +33,7 @@ PAIR_KEY = ("contest_id", "party_x", "party_y")
 
 def contest_parties(roster: DataFrame) -> DataFrame:
     """Parties standing in each contest (names trimmed) with their longest list."""
-    return (roster.select("contest_id", F.trim("party").alias("party"), "list_position")
+    return (roster.select("contest_id", strip_whitespace("party").alias("party"), "list_position")
             .groupBy("contest_id", "party")
             .agg(F.max("list_position").cast("int").alias("max_position")))
 
@@ -46,8 +47,8 @@ def ballots_validation(ballots: DataFrame, roster: DataFrame,
     * ``overvote``: every row of a ballot (voter id) with a vote number above
       5 or more than five distinct rows;
     * ``blank``: no party;
-    * ``unknown_party``: the party, trimmed (case kept), does not stand in the
-      contest;
+    * ``unknown_party``: the party, stripped of surrounding white space (case
+      kept), does not stand in the contest;
     * ``bad_position``: no list position, or one beyond the party's list;
     * ``valid`` otherwise (position 0 is the list vote).
 
@@ -70,7 +71,7 @@ def ballots_validation(ballots: DataFrame, roster: DataFrame,
               .when(pos.isNull() | (pos > F.col("max_position")), F.lit("bad_position"))
               .otherwise(F.lit("valid")))
     return (rows.withColumn("_over", overvote)
-            .withColumn("_party", F.trim("party"))
+            .withColumn("_party", strip_whitespace("party"))
             .join(known, ["contest_id", "_party"], "left")
             .select(*BALLOT_COLUMNS, status.alias("status")))
 
@@ -78,7 +79,7 @@ def ballots_validation(ballots: DataFrame, roster: DataFrame,
 def valid_votes(validated: DataFrame) -> DataFrame:
     """Valid votes with the party name trimmed."""
     return (validated.filter(F.col("status") == "valid")
-            .select("contest_id", "voter_id", "vote_no", F.trim("party").alias("party"),
+            .select("contest_id", "voter_id", "vote_no", strip_whitespace("party").alias("party"),
                     "list_position"))
 
 
@@ -108,7 +109,7 @@ def pair_counts(validated: DataFrame) -> DataFrame:
     partial counts before its shuffle.
     """
     counted = validated.filter(F.col("status") != "overvote")
-    chosen = F.when(F.col("status") == "valid", F.trim("party"))
+    chosen = F.when(F.col("status") == "valid", strip_whitespace("party"))
     sets = (counted.groupBy("contest_id", "voter_id")
             .agg(F.collect_set(chosen).alias("parties")))
     none = F.lit(None).cast("string")
@@ -247,7 +248,7 @@ def approx_voter_counts(validated: DataFrame, lg_config_k: int = 16) -> DataFram
     about 1.04 / sqrt(2^lg_config_k) (0.4 % at the default).
     """
     counted = validated.filter(F.col("status") != "overvote")
-    party = F.when(F.col("status") == "valid", F.trim("party"))
+    party = F.when(F.col("status") == "valid", strip_whitespace("party"))
     keys = F.explode(F.array(F.lit(None).cast("string"), party)).alias("key")
     marked = counted.select("contest_id", "voter_id", keys)
     # An invalid row's second key is NULL too; it adds nothing new to the contest sketch.
@@ -295,7 +296,7 @@ def ballot_patterns(validated: DataFrame) -> DataFrame:
     valid = F.col("status") == "valid"
     pos = F.col("list_position")
     per_ballot = (counted.groupBy("contest_id", "voter_id")
-                  .agg(F.size(F.collect_set(F.when(valid, F.trim("party")))).alias("n_parties"),
+                  .agg(F.size(F.collect_set(F.when(valid, strip_whitespace("party")))).alias("n_parties"),
                        F.bool_or(valid & (pos == 0)).alias("has_list"),
                        F.bool_or(valid & (pos > 0)).alias("has_personal")))
     has_list, has_personal = F.col("has_list"), F.col("has_personal")

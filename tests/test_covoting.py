@@ -193,3 +193,14 @@ def test_example_party_loyalty(spark):
     # Voters of B: 2, 3, 4, 5, 6; only voter 4 gave B all its votes.
     assert (got["B"].voters, got["B"].loyal) == (5, 1)
     assert (got["C"].voters, got["C"].loyal, got["C"].loyal_share) == (2, 0, 0.0)
+
+
+def test_party_names_lose_surrounding_white_space(spark):
+    # Made-up ballots whose party names carry a tab, a line break or blanks around them.
+    rows = [("X", 1, 1, "A\t", 0), ("X", 2, 1, "\nB", 1), ("X", 3, 1, " A ", 0), ("X", 4, 1, "a", 0)]
+    ballots = spark.createDataFrame(rows, "contest_id string, voter_id long, vote_no int, party string, "
+                                          "list_position int")
+    roster = spark.createDataFrame([("X", "A ", 1), ("X", "B", 1)],
+                                   "contest_id string, party string, list_position int")
+    got = {r.voter_id: r.status for r in cv.ballots_validation(ballots, roster).collect()}
+    assert got == {1: "valid", 2: "valid", 3: "valid", 4: "unknown_party"}
