@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatwise.streaming import ledger
+from seatwise.streaming.source import arriving_files
 
 REPORT_KEY = ("contest_id", "precinct_id", "party", "list_position")
 TOTAL_KEY = ("contest_id", "party", "list_position")
@@ -27,7 +28,7 @@ LOG_SCHEMA = ("contest_id string, precinct_id string, party string, list_positio
 
 
 def start_precinct_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          schema=None, files_per_batch: int = 1,
+                          schema=None, files_per_batch: int | None = None,
                           available_now: bool = True) -> StreamingQuery:
     """Start the stream from parquet files arriving in ``source``.
 
@@ -38,8 +39,7 @@ def start_precinct_totals(spark: SparkSession, source: str, out: str, checkpoint
     """
     schema = schema or spark.read.parquet(source).schema
     arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
-    reports = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-               .parquet(source))
+    reports = arriving_files(spark, source, schema, files_per_batch)
     current = (reports.groupBy(*REPORT_KEY)
                .agg(F.max(F.struct(F.col("revision").cast("int").alias("revision"), arrival.alias("arrival"),
                                    "report_id", "votes")).alias("best"))

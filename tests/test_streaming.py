@@ -45,7 +45,7 @@ def test_precinct_stream_survives_restart(spark):
     for phase in (DELIVERIES[:1], DELIVERIES[1:]):
         _landing(spark, f"{root}/landing", phase, REPORT_SCHEMA)
         ps.start_precinct_totals(spark, f"{root}/landing", root, f"{root}/ckpt",
-                                 schema=schema).awaitTermination()
+                                 schema=schema, files_per_batch=1).awaitTermination()
     got = {tuple(r[:3]): r.votes for r in ps.write_totals(spark, root).collect()}
     assert got == {("C", "A", 0): 12, ("C", "A", 1): 3, ("C", "B", 0): 7, ("D", "A", 0): 0}
     every = spark.createDataFrame([r for d in DELIVERIES for r in d], REPORT_SCHEMA)
@@ -53,6 +53,18 @@ def test_precinct_stream_survives_restart(spark):
     assert got == batch
 
 
+
+def test_precinct_stream_without_file_cap(spark):
+    """All deliveries already landed: one uncapped micro-batch gives the same totals."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    schema = spark.createDataFrame([], REPORT_SCHEMA).schema
+    _landing(spark, f"{root}/landing", DELIVERIES, REPORT_SCHEMA)
+    query = ps.start_precinct_totals(spark, f"{root}/landing", root, f"{root}/ckpt", schema=schema)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == sum(len(d) for d in DELIVERIES)
+    got = {tuple(r[:3]): r.votes for r in ps.write_totals(spark, root).collect()}
+    assert got == {("C", "A", 0): 12, ("C", "A", 1): 3, ("C", "B", 0): 7, ("D", "A", 0): 0}
+
 def test_upsert_is_order_and_repeat_independent(spark):
     schema = spark.createDataFrame([], REPORT_SCHEMA).schema
     frames = [cc.reports_as_delivered(spark.createDataFrame(d, REPORT_SCHEMA)) for d in DELIVERIES]
@@ -79,7 +91,7 @@ def test_covoting_stream_equals_batch(spark, small_dir):
     for part in (ballots.filter(micros <= cut), ballots.filter(micros > cut)):
         part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
         cs.start_covoting(spark, f"{root}/landing", roster, root, f"{root}/ckpt",
-                          schema=ballots.schema).awaitTermination()
+                          schema=ballots.schema, files_per_batch=1).awaitTermination()
     got = sorted(map(tuple, cs.covoting_pairs(spark, root, roster).collect()), key=str)
     want = cv.party_pairs(cv.ballots_validation(ballots, roster), roster)
     assert got == sorted(map(tuple, want.collect()), key=str)
