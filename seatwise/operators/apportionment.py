@@ -167,10 +167,11 @@ def seat_margins(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: st
     seat that takes (NULL when the unit holds all seats or none can be won),
     and the most votes the unit can lose while keeping all its seats and the
     unit that would take one (NULL spare when it holds none; NULL rival when
-    no unit with votes would take it).  In a group where no unit holds a seat yet, one vote
-    wins a seat.  Ranking is on raw votes / d(k) with the apportionment's
-    tie rules, so re-apportioning with the changed count gives at least one
-    seat more, and losing one vote beyond the spare gives fewer seats.
+    no unit with votes would take it).  In a group where no unit holds a seat
+    yet, one vote wins a seat.  Ranking is on raw votes / d(k) with the
+    apportionment's tie rules, so re-apportioning with the changed count gives
+    at least one seat more, and losing one vote beyond the spare gives fewer
+    seats.
     """
     by = list(by)
     q = _quotient_rows(units, by, unit, votes, seats, method, first_divisor)
@@ -183,8 +184,9 @@ def seat_margins(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: st
         """``value`` of the quotient row holding seat rank ``rank`` (one per group)."""
         return F.max(F.when(seat_no == F.col(rank), value)).over(group)
 
-    # The weakest winning quotient and its unit; the weakest winning quotient of
-    # any other unit.  Likewise for the strongest losing quotient.
+    # The weakest winning quotient and its unit, and the weakest winning quotient
+    # of any other unit; the strongest losing quotient and its unit, and the
+    # strongest losing quotient of any other unit.
     q = (q.withColumn("_won", won)
          .withColumn("_s", F.count_if(won).over(per_unit))
          .withColumn("_top_won", F.max(F.when(won, seat_no)).over(group))
