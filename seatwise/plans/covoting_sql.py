@@ -1,10 +1,20 @@
 """Reference SQL (DuckDB dialect) for the co-voting jobs."""
 
+
+def _stripped(column: str) -> str:
+    """``column`` without leading and trailing white space."""
+    return f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+
+
+PARTY = _stripped("party")
+B_PARTY = _stripped("b.party")
+
 # Distinct ballot rows, the over-vote check per ballot, and each row's status.
 VALIDATED_CTE = """
 b AS (SELECT DISTINCT contest_id, voter_id, vote_no, party, list_position FROM ballots),
 over AS (SELECT voter_id, (max(vote_no) > 5 OR count(*) > 5) AS ov FROM b GROUP BY 1),
-cp AS (SELECT contest_id, regexp_replace(party, '^\\s+|\\s+$', '', 'g') AS party, max(list_position) AS mx FROM candidates GROUP BY 1, 2),
+cp AS (SELECT contest_id, """ + PARTY + """ AS party, max(list_position) AS mx
+       FROM candidates GROUP BY 1, 2),
 validated AS (
   SELECT b.contest_id, b.voter_id, b.vote_no, b.party, b.list_position,
          CASE WHEN o.ov THEN 'overvote' WHEN b.party IS NULL THEN 'blank'
@@ -12,11 +22,12 @@ validated AS (
               WHEN b.list_position IS NULL OR b.list_position > cp.mx THEN 'bad_position'
               ELSE 'valid' END AS status
   FROM b JOIN over o USING (voter_id)
-  LEFT JOIN cp ON cp.contest_id = b.contest_id AND cp.party = regexp_replace(b.party, '^\\s+|\\s+$', '', 'g'))"""
+  LEFT JOIN cp ON cp.contest_id = b.contest_id AND cp.party = """ + B_PARTY + """)"""
 
 # Ordered party pairs with n_x, n_y, n_xy and N.
 PAIRS_CTE = VALIDATED_CTE + """,
-vs AS (SELECT DISTINCT contest_id, voter_id, regexp_replace(party, '^\\s+|\\s+$', '', 'g') AS party FROM validated WHERE status = 'valid'),
+vs AS (SELECT DISTINCT contest_id, voter_id, """ + PARTY + """ AS party
+       FROM validated WHERE status = 'valid'),
 cnt AS (SELECT a.contest_id, a.party AS party_x, b.party AS party_y, count(*) AS n_xy
         FROM vs a JOIN vs b ON a.contest_id = b.contest_id AND a.voter_id = b.voter_id GROUP BY ALL),
 nall AS (SELECT contest_id, count(DISTINCT voter_id) AS n FROM validated
@@ -44,7 +55,7 @@ m AS (
 BALLOTS_VALIDATION_SQL = "WITH" + VALIDATED_CTE + "\nSELECT * FROM validated"
 
 VOTER_PARTY_MATRIX_SQL = "WITH" + VALIDATED_CTE + """
-SELECT contest_id, voter_id, regexp_replace(party, '^\\s+|\\s+$', '', 'g') AS party, count(*) AS votes
+SELECT contest_id, voter_id, """ + PARTY + """ AS party, count(*) AS votes
 FROM validated WHERE status = 'valid' GROUP BY ALL"""
 
 PARTY_PAIRS_SQL = "WITH" + PAIRS_CTE + "\nSELECT * FROM pairs"
@@ -68,7 +79,7 @@ DISSIM_VOTERS_SYM_SQL = _measure_sql("dissim_sym")
 BALLOT_PATTERN_COUNTS_SQL = "WITH" + VALIDATED_CTE + """,
 pb AS (
   SELECT contest_id, voter_id,
-         count(DISTINCT CASE WHEN status = 'valid' THEN regexp_replace(party, '^\\s+|\\s+$', '', 'g') END) AS n_parties,
+         count(DISTINCT CASE WHEN status = 'valid' THEN """ + PARTY + """ END) AS n_parties,
          bool_or(status = 'valid' AND list_position = 0) AS has_list,
          bool_or(status = 'valid' AND list_position > 0) AS has_personal
   FROM validated WHERE status <> 'overvote' GROUP BY 1, 2)
@@ -81,7 +92,7 @@ FROM pb GROUP BY 1, 2"""
 
 # Per party: its voters, those who gave it all their valid votes, mean votes given.
 PARTY_LOYALTY_SQL = "WITH" + VALIDATED_CTE + """,
-m AS (SELECT contest_id, voter_id, regexp_replace(party, '^\\s+|\\s+$', '', 'g') AS party, count(*) AS votes
+m AS (SELECT contest_id, voter_id, """ + PARTY + """ AS party, count(*) AS votes
       FROM validated WHERE status = 'valid' GROUP BY ALL),
 t AS (SELECT *, votes = sum(votes) OVER (PARTITION BY contest_id, voter_id) AS loyal FROM m)
 SELECT contest_id, party, count(*) AS voters, count(*) FILTER (WHERE loyal) AS loyal,
