@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatwise.operators import covoting as cv
-from seatwise.operators.results import current_counts, results
+from seatwise.operators.results import current_counts, delivery_audit, results
 from seatwise.sources import current_counts as cc
 from seatwise.sources import tables
 from seatwise.streaming import covoting as cs
@@ -112,3 +113,18 @@ def test_ballot_split_across_batches_and_overvote_retracted(spark):
     both = contributions([a, b])
     assert ("X", "A", "B") in both and ("X", "B", "A") in both and len(both) == 5
     assert contributions([a, b, c]) == []
+
+
+def test_delivery_audit_of_example_deliveries(spark):
+    every = spark.createDataFrame([r for d in DELIVERIES for r in d], REPORT_SCHEMA)
+    got = {r.contest_id: r for r in delivery_audit(every).collect()}
+    c, d = got["C"], got["D"]
+    # C: reports 1-6, report 1 delivered twice, three counting units; reports 1, 2 and 4
+    # are superseded; 4 (revision 1) arrived after revision 2; 6 arrived 3980 minutes
+    # after it was reported; 2 has no count but is superseded.
+    assert (c.reports, c.repeated_rows, c.counting_units, c.superseded) == (6, 1, 3, 3)
+    assert (c.out_of_order, c.late, c.null_votes, c.null_votes_current) == (1, 1, 1, 0)
+    assert c.max_delay_hours == pytest.approx(3980 / 60)
+    # D: one report, 4999 minutes late.
+    assert (d.reports, d.repeated_rows, d.counting_units, d.superseded, d.out_of_order) == (1, 0, 1, 0, 0)
+    assert (d.late, d.max_delay_hours) == (1, pytest.approx(4999 / 60))
