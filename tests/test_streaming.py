@@ -1,4 +1,5 @@
-"""Streams and upserts: order, repeats, late rows and restarts do not change the result."""
+"""Precinct reports as delivered: streams, upserts, the delivery audit and per-precinct
+results.  Order, repeats, late rows and restarts do not change the result."""
 
 from __future__ import annotations
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatwise.operators import covoting as cv
-from seatwise.operators.results import current_counts, delivery_audit, results
+from seatwise.operators.reports import strongholds
+from seatwise.operators.results import current_counts, delivery_audit, precinct_results, results
 from seatwise.sources import current_counts as cc
 from seatwise.sources import tables
 from seatwise.streaming import covoting as cs
@@ -128,3 +130,18 @@ def test_delivery_audit_of_example_deliveries(spark):
     # D: one report, 4999 minutes late.
     assert (d.reports, d.repeated_rows, d.counting_units, d.superseded, d.out_of_order) == (1, 0, 1, 0, 0)
     assert (d.late, d.max_delay_hours) == (1, pytest.approx(4999 / 60))
+
+
+def test_precinct_results_and_strongholds_example(spark):
+    # Made-up final reports: q1 splits 40/40 between A (list and personal) and B,
+    # q2 gives B three quarters, q3 has no votes at all.
+    rows = [(1, "X", "q1", "A", 0, 30, 1, _t(0), _t(1)), (2, "X", "q1", "A", 1, 10, 1, _t(0), _t(1)),
+            (3, "X", "q1", "B", 0, 40, 1, _t(0), _t(1)), (4, "X", "q2", "A", 0, 10, 1, _t(0), _t(1)),
+            (5, "X", "q2", "B", 0, 30, 1, _t(0), _t(1)), (6, "X", "q3", "A", 0, 0, 1, _t(0), _t(1)),
+            (7, "X", "q3", "B", 0, 0, 1, _t(0), _t(1)), (8, "X", "q2", "B", 0, 99, 0, _t(0), _t(2))]
+    results_df = precinct_results(spark.createDataFrame(rows, REPORT_SCHEMA))
+    got = {(r.precinct_id, r.party): (r.votes, r.vote_share, r.place) for r in results_df.collect()}
+    assert got == {("q1", "A"): (40, 0.5, 1), ("q1", "B"): (40, 0.5, 1), ("q2", "A"): (10, 0.25, 2),
+                   ("q2", "B"): (30, 0.75, 1), ("q3", "A"): (0, None, 1), ("q3", "B"): (0, None, 1)}
+    best = {(r.party, r.rank): r.precinct_id for r in strongholds(results_df, 2).collect()}
+    assert best == {("A", 1): "q1", ("A", 2): "q2", ("B", 1): "q2", ("B", 2): "q1"}
