@@ -43,11 +43,20 @@ def party_totals(results: DataFrame) -> DataFrame:
     return totals.withColumn("vote_share", F.try_divide(F.col("votes").cast("double"), all_votes))
 
 
+def reaches_threshold(share: str = "vote_share", threshold: str = "threshold") -> F.Column:
+    """A party qualifies when its share of all votes reaches the threshold (inclusive).
+
+    In a contest without votes the share is undefined; every party then
+    qualifies, as votes >= threshold x all votes reads 0 >= 0, and wins no seat.
+    """
+    return F.coalesce(F.col(share) >= F.col(threshold), F.col(share).isNull())
+
+
 def apply_threshold(totals: DataFrame, contests: DataFrame) -> DataFrame:
     """Keep the parties whose vote share reaches their contest's threshold (inclusive)."""
     thresholds = contests.select("contest_id", "threshold")
     return (totals.join(thresholds, "contest_id")
-            .filter(F.col("vote_share") >= F.col("threshold"))
+            .filter(reaches_threshold())
             .drop("threshold"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import METHODS, divisor, format_thousands
-from seatwise.operators.allocation import MODELS
+from seatwise.operators.allocation import MODELS, reaches_threshold
 from seatwise.operators.apportionment import _quotient_rows, apportion
 
 BUCKETS = ("list", "position_1", "position_2", "rest")
@@ -234,7 +234,7 @@ def threshold_sensitivity(totals: DataFrame, contests: DataFrame,
     """Party seats recomputed under alternative thresholds (the contest's own method and seats)."""
     params = contests.select("contest_id", "total_seats", "seat_method", "first_divisor")
     units = (totals.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
-             .filter(F.col("vote_share") >= F.col("threshold"))
+             .filter(reaches_threshold())
              .join(params, "contest_id"))
     seated = apportion(units, by=["contest_id", "threshold"], unit="party", method="seat_method",
                        first_divisor="first_divisor")

@@ -158,8 +158,8 @@ SELECT contest_id, CAST(house_size AS INTEGER) AS house_size, party,
 FROM ranked GROUP BY ALL"""
 
 THRESHOLD_SENSITIVITY_SQL = "WITH" + QUALIFIED_CTE.replace(
-    "WHERE p.vote_share >= c.threshold)",
-    "WHERE p.vote_share >= t.threshold)").replace(
+    "WHERE COALESCE(p.vote_share >= c.threshold, p.vote_share IS NULL))",
+    "WHERE COALESCE(p.vote_share >= t.threshold, p.vote_share IS NULL))").replace(
     "SELECT p.*, c.total_seats, c.seat_method, c.first_divisor,\n"
     "         SUM(p.votes) OVER (PARTITION BY p.contest_id) AS qv\n"
     "  FROM party_totals p JOIN contests c USING (contest_id)",

@@ -27,7 +27,7 @@ qual AS (
   SELECT p.*, c.total_seats, c.seat_method, c.first_divisor,
          SUM(p.votes) OVER (PARTITION BY p.contest_id) AS qv
   FROM party_totals p JOIN contests c USING (contest_id)
-  WHERE p.vote_share >= c.threshold)"""
+  WHERE COALESCE(p.vote_share >= c.threshold, p.vote_share IS NULL))"""
 
 
 def quotients_cte(method: str = "seat_method", first_divisor: str = "first_divisor") -> str:

@@ -322,3 +322,20 @@ def test_recode_attributes(spark):
         "migration string, sheet string")
     got = [(r.gender, r.migration) for r in cl.recode_attributes(roster).orderBy("list_position").collect()]
     assert got == [("m", "nein"), ("m", "nein"), ("w", "ja"), (None, "nein"), (None, "x")]
+
+
+def test_contest_without_votes_seats_nobody(spark):
+    # Made-up contests: Z reported only zero counts, W is an ordinary contest.
+    rows = [("Z", "A", 0, 0), ("Z", "B", 0, 0), ("Z", "B", 1, 0), ("W", "A", 0, 90), ("W", "B", 0, 10)]
+    results = spark.createDataFrame(rows, "contest_id string, party string, list_position int, votes long")
+    contests = spark.createDataFrame([("Z", 3, 0.05, "sainte_lague", None), ("W", 3, 0.2, "dhondt", None)],
+                                     "contest_id string, total_seats int, threshold double, "
+                                     "seat_method string, first_divisor double")
+    got = {(r.contest_id, r.party): (r.vote_share, r.seats) for r in al.party_seats(results, contests).collect()}
+    # In Z every party qualifies (0 >= 0.05 x 0) and wins nothing; in W only A passes 20 %.
+    assert got == {("Z", "A"): (None, 0), ("Z", "B"): (None, 0), ("W", "A"): (0.9, 3)}
+    sens = {(r.contest_id, r.threshold, r.party): r.seats
+            for r in rp.threshold_sensitivity(al.party_totals(results), contests).collect()}
+    assert {k: v for k, v in sens.items() if k[0] == "Z"} == {
+        ("Z", t, p): 0 for t in (0.0, 0.03, 0.05, 0.10) for p in "AB"}
+    assert sens[("W", 0.0, "B")] == 0 and sens[("W", 0.10, "B")] == 0 and ("W", 0.2, "B") not in sens
