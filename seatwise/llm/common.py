@@ -86,19 +86,20 @@ def components(links: DataFrame) -> DataFrame:
             .union(edges.select("b", "b")).distinct())
 
 
-def bounded_groups(rows: DataFrame, keys: list[str], member: str, most: int) -> DataFrame:
+def bounded_groups(rows: DataFrame, keys: list[str], member: str, most: int, keep_block: str = "_own") -> DataFrame:
     """Split groups of equal ``keys`` so that any two members still meet in a group of bounded size.
 
     A group of over ``most`` rows is dealt into blocks by a hash of ``member``,
     and each pair of blocks becomes a group of its own. Adds the columns
     ``block_a`` and ``block_b``; with the keys they name the new groups, of
     about twice ``most`` rows at the largest. Groups of one row are dropped,
-    since their row can meet no other.
+    since their row can meet no other. A row's own block stays in the column
+    ``keep_block`` if that is given.
     """
     sizes = (rows.groupBy(*keys).count().where("count > 1")
              .select(*keys, F.ceil(F.col("count") / most).cast("int").alias("_blocks")))
     own = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
-    return (rows.join(sizes, keys).withColumn("_own", own)
+    return (rows.join(sizes, keys).withColumn(keep_block, own)
             .withColumn("block_a", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-            .withColumn("block_b", F.greatest("block_a", "_own"))
-            .withColumn("block_a", F.least("block_a", "_own")).drop("_own", "_blocks"))
+            .withColumn("block_b", F.greatest("block_a", keep_block))
+            .withColumn("block_a", F.least("block_a", keep_block)).drop("_own", "_blocks"))
