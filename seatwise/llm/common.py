@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+import types
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -44,6 +46,18 @@ def sample_ids(rows: DataFrame, key: str, group: str, per_group: int) -> DataFra
             .where(F.col("_rank") <= per_group).drop("_rank"))
 
 
+def kept_by_worker(make, *args):
+    """``make(*args)``, kept by the Python worker process from one task to the next.
+
+    Task functions are shipped by value, so their own module's variables start afresh in every task.
+    """
+    kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker")).__dict__
+    name = repr((make.__qualname__, *args))
+    if name not in kept:
+        kept[name] = make(*args)
+    return kept[name]
+
+
 def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))"),
                            F.expr("sum(cast(xxhash64(b, a) as decimal(38, 0)))")).first())

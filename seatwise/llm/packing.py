@@ -9,6 +9,8 @@ Each task packs the documents of its own partition, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import sys
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -17,36 +19,50 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seatwise.llm.common import documents
+from seatwise.llm.common import documents, kept_by_worker
 
 MOST_OPEN = 2000      # open windows a task holds before it fills them up
-MOST_CACHED = 600_000
+MOST_CACHED = 1_500_000
 SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 TOKEN_BYTES = 4
 
 
-class WordTokens:
-    """Token ids of texts as little-endian 32-bit numbers, encoding each distinct word once.
+class WordTokens(dict):
+    """The token ids of a word as little-endian 32-bit numbers, encoded when a word is first asked for.
 
-    The tokenizer must treat white space as a boundary that leaves no token.
+    For tokenizers that read lower case, part words at white space and at the
+    end of a run of letters, and leave no token for white space. A word
+    of letters and one closing mark is put together from the two.
     """
 
     def __init__(self, path: str):
+        super().__init__({"": b""})
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        self.tokenizer = Tokenizer.from_file(path)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*parts) - self.known.keys())
-        if len(self.known) + len(new) > MOST_CACHED:
-            self.known = {"": b""}
-            new = list(set().union(*parts) - {""})
-        for i in range(0, len(new), 20_000):
-            some = new[i:i + 20_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+    def __missing__(self, word: str) -> bytes:
+        if len(word) > 1 and word[-1] in ".,":
+            tokens = self[word[:-1]] + self[word[-1]] if word[:-1].isalpha() else self._encode(word)
+        elif word.isalpha() and word != (small := word.lower()) and small.isalpha() and "Σ" not in word:
+            tokens = self[small]
+        else:
+            tokens = self._encode(word)
+        self[word] = tokens
+        return tokens
+
+    def _encode(self, word: str) -> bytes:
+        found = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) > MOST_CACHED:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class SumOfSquaresPacker:
@@ -150,7 +166,7 @@ def _pack(size: int, tokenizer: str, end_id: int):
                         for n in ("doc_id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset")])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, rows, end = WordTokens(tokenizer), [], np.array([end_id], "<u4").tobytes()
+        words, rows, end = kept_by_worker(WordTokens, tokenizer), [], np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
 
         def emit(window: list) -> None:
@@ -171,9 +187,8 @@ def _pack(size: int, tokenizer: str, end_id: int):
         for batch in batches:
             for i in range(0, batch.num_rows, 250):
                 some = batch.slice(i, 250)
-                texts = [t or "" for t in some.column(1).to_pylist()]
-                for doc_id, tokens in zip(some.column(0).to_pylist(), words.encode(texts)):
-                    packer.add(doc_id, tokens + end)
+                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
+                    packer.add(doc_id, words.encode(text or "") + end)
                 if rows:
                     yield flush()
         packer.finish()
