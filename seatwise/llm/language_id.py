@@ -163,14 +163,14 @@ def _predictor(net: dict, languages: list[str]):
             if len(known) > MOST_CACHED:
                 known, sums = {}, sums[:0]
             for start in range(0, len(texts), 500):
-                parts = [t.lower().split() if t and LETTER.search(t) else None
+                parts = [t.lower().split() if t and languages and LETTER.search(t) else None
                          for t in texts.slice(start, 500).to_pylist()]
                 new = list(set().union(*(p for p in parts if p)) - known.keys())
                 if new:
                     known.update(zip(new, range(len(sums), len(sums) + len(new))))
                     sums = np.concatenate([sums, word_sums(net, new)])
                 for words in parts:
-                    if not words or not languages:
+                    if not words:
                         names.append(UNDETERMINED)
                         scores.append(0.0)
                         continue
