@@ -18,19 +18,6 @@ ATTRIBUTE_ALIASES = {"weibl.": "weiblich"}
 ROSTER_COLUMNS = ("contest_id", "party", "list_position", "candidate", "weiblich", "migration", "sheet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
-    lookup tables it is meant for; a table over the bound is returned as is
-    and the join falls back to a shuffle (or to the adaptive planner's own,
-    size-checked broadcast).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def union_contests(frames: Iterable[DataFrame], aliases: Mapping[str, str] | None = None,
                    columns: Iterable[str] | None = None) -> DataFrame:
     """Stack frames by column name after renaming alias spellings.
@@ -72,9 +59,8 @@ def label_parties(contest_parties: DataFrame, parties: DataFrame) -> DataFrame:
     label gets its name with the first 'DIE ' removed; a party missing from the
     lookup keeps its name, with NULL colour and NULL sort order.
     """
-    lookup = broadcast_if_small(
-        parties.select("party", F.col("label").alias("_label"), "color", "sort_order",
-                       F.lit(True).alias("_known")))
+    lookup = parties.select("party", F.col("label").alias("_label"), "color", "sort_order",
+                            F.lit(True).alias("_known"))
     joined = contest_parties.join(lookup, "party", "left")
     label = (F.when(F.col("_known").isNull(), F.col("party"))
              .otherwise(F.coalesce(F.col("_label"), strip_first_die("party"))))

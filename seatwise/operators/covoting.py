@@ -12,7 +12,7 @@ partitioning.  Each voter contributes at most 25 ordered pairs (five parties at
 most on a valid ballot), which are counted with map-side partial aggregation,
 so a contest holding a third of all ballots is spread over all tasks rather
 than landing in one.  The party lookup derived from the rosters has one row
-per contest and party and is broadcast only after its size is checked.
+per contest and party; the planner broadcasts it while its bytes are few.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatwise.functions.columns import strip_whitespace
-from seatwise.operators.cleaning import broadcast_if_small
 
 MAX_VOTES = 5
 STATUSES = ("valid", "overvote", "blank", "unknown_party", "bad_position")
@@ -38,8 +37,7 @@ def contest_parties(roster: DataFrame) -> DataFrame:
             .agg(F.max("list_position").cast("int").alias("max_position")))
 
 
-def ballots_validation(ballots: DataFrame, roster: DataFrame,
-                       lookup_rows: int = 1_000_000) -> DataFrame:
+def ballots_validation(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     """Mark each distinct vote 'valid', 'overvote', 'blank', 'unknown_party' or 'bad_position'.
 
     The first rule that applies wins:
@@ -57,7 +55,6 @@ def ballots_validation(ballots: DataFrame, roster: DataFrame,
     """
     known = contest_parties(roster).select(
         "contest_id", F.col("party").alias("_party"), "max_position", F.lit(True).alias("_known"))
-    known = broadcast_if_small(known, lookup_rows)
     rows = (ballots.select(*BALLOT_COLUMNS)
             .repartition("voter_id")
             .distinct())

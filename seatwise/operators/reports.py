@@ -201,17 +201,19 @@ def seat_count_sensitivity(qualified: DataFrame) -> DataFrame:
     """Seats per qualified party for every house size 1..N of its contest.
 
     Quotients are ranked once for the full house: with divisors that grow in k
-    (true of all four methods, and checked for the first divisor), a party's
-    quotients are ranked in k order, so the n largest quotients of the full
-    table are exactly those of the table for a house of n.  A party's seats at
-    size n are then a running count of the seats it wins up to seat n.
+    a party's quotients are ranked in k order, so the n largest quotients of
+    the full table are exactly those of the table for a house of n.  A party's
+    seats at size n are then a running count of the seats it wins up to seat n.
+    All four methods' divisors grow; in the rare contest whose own first
+    divisor exceeds the second, every house size is apportioned by itself.
     """
     method, fd = F.col("seat_method"), F.col("first_divisor")
-    second = divisor(method, F.lit(2))
-    checked_n = (F.when(fd.isNotNull() & (fd > second),
-                        F.raise_error(F.lit("first divisor above the second divisor")).cast("int"))
-                 .otherwise(F.col("total_seats")))
-    units = qualified.withColumn("total_seats", checked_n)
+    growing = fd.isNull() | (fd <= divisor(method, F.lit(2)))
+    units = qualified.where(growing)
+    others = (qualified.where(~growing & (F.col("total_seats") >= 1))
+              .withColumn("house_size", F.explode(F.sequence(F.lit(1), F.col("total_seats").cast("int")))))
+    others = apportion(others, by=["contest_id", "house_size"], seats="house_size", method="seat_method",
+                       first_divisor="first_divisor").select("contest_id", "house_size", "party", "seats")
     q = _quotient_rows(units, ["contest_id"], "party", "votes", "total_seats", method, fd)
     events = (q.filter((F.col("seat_no") <= F.col("total_seats")) & (F.col("votes") > 0))
               .select("contest_id", "party", F.col("seat_no").cast("int").alias("house_size"),
@@ -226,7 +228,8 @@ def seat_count_sensitivity(qualified: DataFrame) -> DataFrame:
     return (grid.unionByName(events)
             .groupBy("contest_id", "party", "house_size").agg(F.sum("gained").alias("gained"))
             .withColumn("seats", F.sum("gained").over(running).cast("long"))
-            .select("contest_id", F.col("house_size").cast("int").alias("house_size"), "party", "seats"))
+            .select("contest_id", F.col("house_size").cast("int").alias("house_size"), "party", "seats")
+            .union(others))
 
 
 def threshold_sensitivity(totals: DataFrame, contests: DataFrame,

@@ -43,13 +43,9 @@ def ingest_pages(pages: DataFrame, out: str) -> DataFrame:
     n_tables, reason) and ``out/votes`` partitioned by contest_id, from the
     latest complete fetch of every contest.  Returns the stored vote table.
     """
-    spark = pages.sparkSession
     parsed = parse_and_stage(pages, out)
     pg.quarantined_fetches(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    (pg.page_vote_table(parsed).write.mode("errorifexists").partitionBy("contest_id")
-     .parquet(f"{out}/votes"))
-    return spark.read.schema(st.VOTE_TABLE_SCHEMA).parquet(f"{out}/votes").select(
-        *st.VOTE_TABLE_COLUMNS)
+    return st.write_by_contest(pg.page_vote_table(parsed).select(*st.VOTE_TABLE_COLUMNS), f"{out}/votes")
 
 
 def ingest_result_pages(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -62,16 +58,20 @@ def ingest_missing(pages: DataFrame, store: str) -> DataFrame:
     Stored contests are recognised per contest from the store's manifest and
     their pages are never parsed again.  Contests left half-written by a
     stopped run are not in the manifest and are written again, replacing their
-    partial files.  When nothing is missing, nothing is parsed or written.
+    partial files.  Pages that gave no votes are remembered and looked at only
+    once.  When nothing is missing, nothing is parsed or written.
     """
     spark = pages.sparkSession
-    missing = pages.join(st.committed_contests(spark, store), "contest_id", "left_anti")
+    missing = (pages.join(st.committed_contests(spark, store), "contest_id", "left_anti")
+               .join(st.examined_pages(spark, store), "page_id", "left_anti"))
     if missing.limit(1).count() > 0:
         run_id = uuid.uuid4().hex
+        looked_at = cut_lineage(missing.select("page_id"))
         parsed = parse_and_stage(missing, f"{store}/runs/{run_id}")
         fresh = pg.page_vote_table(parsed)
         if fresh.limit(1).count() > 0:
             st.write_votes(fresh, store, run_id)
+        looked_at.write.mode("append").parquet(f"{store}/examined")
     return st.read_votes(spark, store)
 
 
@@ -85,10 +85,15 @@ def page_to_mandates(spark: SparkSession, base: str, out: str | None = None) ->
     contests = tables.contests(spark, base)
     quotas = al.bank_quotas(votes, contests)
     mandates = al.candidate_mandates_from(votes, quotas, extra=("candidate",))
-    mandates.select(*MANDATE_EXPORT_COLUMNS).write.mode("errorifexists").partitionBy(
-        "contest_id").parquet(f"{out}/mandates")
-    stored = spark.read.parquet(f"{out}/mandates")
-    return stored.select(*MANDATE_EXPORT_COLUMNS)
+    return st.write_by_contest(mandates.select(*MANDATE_EXPORT_COLUMNS), f"{out}/mandates")
+
+
+def write_mandates_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Export the pages' candidate outcomes as CSV folders per contest and return the rows read back."""
+    out = out or run_dir(spark, "write_mandates_csv")
+    mandates = page_to_mandates(spark, base, out)
+    csv.write_csv(mandates, f"{out}/csv")
+    return csv.read_csv(spark, f"{out}/csv", mandates.schema)
 
 
 def page_precinct_reconciliation(spark: SparkSession, base: str) -> DataFrame:
@@ -124,8 +129,8 @@ def write_mandates_workbooks(spark: SparkSession, base: str, out: str | None = N
     Contests above the worksheet row limit are listed in ``out/rejected``.
     """
     out = out or run_dir(spark, "write_mandates_workbooks")
-    mandates = al.candidate_mandates(results(tables.precinct_reports(spark, base)),
-                                     tables.contests(spark, base))
+    mandates = cut_lineage(al.candidate_mandates(results(tables.precinct_reports(spark, base)),
+                                                 tables.contests(spark, base)))
     report = wb.write_workbooks(mandates, f"{out}/workbooks")
     report.write.mode("errorifexists").parquet(f"{out}/report")
     stored = spark.read.parquet(f"{out}/report")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from seatwise.operators import allocation as al
 from seatwise.operators.apportionment import apportion, marginal_seats, quotient_table, seat_margins
 from seatwise.operators.results import current_counts, results
-from seatwise.session import cut_lineage
-from seatwise.sources import tables
+from seatwise.session import cut_lineage, run_dir
+from seatwise.sources import store, tables
 
 
 def vote_table(spark: SparkSession, base: str) -> DataFrame:
@@ -34,7 +34,8 @@ def party_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_threshold(spark: SparkSession, base: str) -> DataFrame:
-    totals = al.party_totals(vote_table(spark, base))
+    """Parties whose share reaches the threshold; contests without votes have no shares and no rows."""
+    totals = al.party_totals(vote_table(spark, base)).where(F.col("vote_share").isNotNull())
     return al.apply_threshold(totals, tables.contests(spark, base)).select(
         "contest_id", "party", "votes", "vote_share")
 
@@ -80,8 +81,10 @@ def nth_lowest(spark: SparkSession, base: str) -> DataFrame:
     return al.nth_lowest(al.vote_rank(res), quotas)
 
 
-def candidate_mandates(spark: SparkSession, base: str) -> DataFrame:
-    return al.candidate_mandates(vote_table(spark, base), tables.contests(spark, base))
+def candidate_mandates(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every candidate's outcome under the four rule sets, stored by contest below ``out`` and read back."""
+    mandates = al.candidate_mandates(vote_table(spark, base), tables.contests(spark, base))
+    return store.write_by_contest(mandates, f"{out or run_dir(spark, 'candidate_mandates')}/mandates")
 
 
 def elect_person_first(spark: SparkSession, base: str) -> DataFrame:

@@ -61,7 +61,7 @@ seated AS (
 
 PARTY_TOTALS_SQL = "WITH" + QUALIFIED_CTE + "\nSELECT contest_id, party, votes, vote_share FROM party_totals"
 
-QUALIFIED_PARTIES_SQL = "WITH" + QUALIFIED_CTE + "\nSELECT contest_id, party, votes, vote_share FROM qual"
+QUALIFIED_PARTIES_SQL = "WITH" + QUALIFIED_CTE + "\nSELECT contest_id, party, votes, vote_share FROM qual WHERE vote_share IS NOT NULL"
 
 IDEAL_SEATS_SQL = ("WITH" + QUALIFIED_CTE +
                    "\nSELECT contest_id, party, votes, votes / qv * total_seats AS ideal_seats FROM qual")

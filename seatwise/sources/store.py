@@ -3,7 +3,8 @@
 Layout below ``store``:
 
 * ``votes/contest_id=<id>/`` parquet files of the vote table;
-* ``manifest/`` one row per committed contest (contest_id, run_id, rows).
+* ``manifest/`` one row per committed contest (contest_id, run_id, rows);
+* ``examined/`` the page_id of every page parsed so far.
 
 A contest counts as stored only once its manifest row exists.  Data files are
 written with dynamic partition overwrite, so a contest whose write was
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from seatwise.session import cut_lineage
+
 VOTE_TABLE_SCHEMA = StructType([
     StructField("party", StringType()),
     StructField("list_position", IntegerType()),
@@ -37,6 +40,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def write_by_contest(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as parquet partitioned by contest_id and return the stored rows, columns as given.
+
+    Rows are gathered by contest first, so a contest has few files; the planner
+    splits a contest too large for one task.
+    """
+    df.hint("rebalance", "contest_id").write.mode("errorifexists").partitionBy("contest_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_votes(spark: SparkSession, store: str) -> DataFrame:
     """The stored vote table of committed contests."""
     votes_path, manifest = f"{store}/votes", committed_contests(spark, store)
@@ -54,6 +67,14 @@ def committed_contests(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).parquet(path).select("contest_id").distinct()
 
 
+def examined_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Pages that earlier runs have parsed, whether or not they gave any votes."""
+    path = f"{store}/examined"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "page_id long")
+    return spark.read.schema("page_id long").parquet(path)
+
+
 def write_votes(votes: DataFrame, store: str, run_id: str | None = None) -> DataFrame:
     """Write vote rows (all of one or more contests) and then commit their contests.
 
@@ -62,11 +83,9 @@ def write_votes(votes: DataFrame, store: str, run_id: str | None = None) -> Data
     """
     spark = votes.sparkSession
     run_id = run_id or uuid.uuid4().hex
-    staged = f"{store}/staging/{run_id}"
     # Materialise once: the same rows feed the data write and the manifest.
-    votes.select(*VOTE_TABLE_COLUMNS).write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = cut_lineage(votes.select(*VOTE_TABLE_COLUMNS))
+    (rows.hint("rebalance", "contest_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("contest_id").parquet(f"{store}/votes"))
     manifest = (rows.groupBy("contest_id").agg(F.count(F.lit(1)).alias("rows"))
                 .select("contest_id", F.lit(run_id).alias("run_id"), F.col("rows").cast("long")))

@@ -59,7 +59,15 @@ _WORKBOOK_RELS = (
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
     'Target="worksheets/sheet1.xml"/></Relationships>')
 
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+# Characters that XML cannot hold, written as _xHHHH_, and underscores that would read as such.
+_ESCAPED = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_NOT_IN_SHEET_NAMES = re.compile(r"[\x00-\x1f\[\]:*?/\\]")
+
+
+def sheet_name(key: str) -> str:
+    """A valid worksheet name: the end of ``key``, forbidden characters replaced by '-'."""
+    return _NOT_IN_SHEET_NAMES.sub("-", key)[-31:].strip("'") or "Sheet1"
 
 
 def column_letter(index: int) -> str:
@@ -90,11 +98,11 @@ def _cell(ref: str, value) -> str:
     text = str(value)
     if text == "":
         return ""
-    text = escape(_ILLEGAL_XML.sub("", text))
+    text = escape(_ESCAPED.sub(lambda m: f"_x{ord(m[0]):04X}_", text))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def encode_workbook(header: Sequence[str], rows: Sequence[Sequence], sheet_name: str = "Sheet1") -> bytes:
+def encode_workbook(header: Sequence[str], rows: Sequence[Sequence], sheet: str = "Sheet1") -> bytes:
     """One-sheet XLSX bytes: a header row and one row per record; NULL and '' are empty cells."""
     if len(rows) + 1 > MAX_SHEET_ROWS:
         raise ValueError(f"{len(rows)} rows exceed the worksheet limit of {MAX_SHEET_ROWS - 1}")
@@ -108,7 +116,7 @@ def encode_workbook(header: Sequence[str], rows: Sequence[Sequence], sheet_name:
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", _WORKBOOK.format(name=escape(sheet_name[:31] or "Sheet1",
+        z.writestr("xl/workbook.xml", _WORKBOOK.format(name=escape(sheet,
                                                                    {'"': "&quot;"})))
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
         z.writestr("xl/worksheets/sheet1.xml", "".join(parts))
@@ -116,7 +124,8 @@ def encode_workbook(header: Sequence[str], rows: Sequence[Sequence], sheet_name:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return _ESCAPE.sub(lambda m: chr(int(m[1], 16)), text)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -175,7 +184,13 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
 
 
 def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """The mounted folder that ``path`` names; other file systems cannot be written from Python tasks."""
+    scheme, colon, rest = path.partition(":")
+    if colon and "/" not in scheme:
+        if scheme != "file":
+            raise ValueError(f"workbooks can be written to a mounted folder only, not to {path}")
+        path = re.sub("^//(?=/)", "", rest)
+    return path
 
 
 def workbook_name(key: str) -> str:
@@ -206,7 +221,7 @@ def write_workbooks(df: DataFrame, out_dir: str, key: str = "contest_id") -> Dat
         records = [[None if (v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v))) else
                     (v.item() if hasattr(v, "item") else v) for v in row]
                    for row in pdf[columns].itertuples(index=False, name=None)]
-        data = encode_workbook(columns, records, sheet_name=name[-31:])
+        data = encode_workbook(columns, records, sheet=sheet_name(name))
         os.makedirs(target, exist_ok=True)
         final = os.path.join(target, workbook_name(name))
         # A per-attempt name: a retried or speculative attempt never shares a half-written file.

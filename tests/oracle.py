@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("contests", "parties", "candidates", "result_pages", "precinct_reports", "ballots")
+INPUT_TABLES = ("contests", "parties", "candidates", "result_pages", "precinct_reports", "ballots",
+                "contest_districts")
 
 
 def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
