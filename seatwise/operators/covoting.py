@@ -236,22 +236,35 @@ def party_map(pairs: DataFrame) -> DataFrame:
     return dist.groupBy("contest_id").applyInPandas(_classical_scaling, MAP_SCHEMA)
 
 
-def approx_voter_counts(validated: DataFrame, lg_config_k: int = 16) -> DataFrame:
-    """Distinct voters per (contest, party) and per contest (party NULL) from HLL sketches.
+def approx_voter_counts(ballots: DataFrame, roster: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
+    """Distinct voters per (contest, party) and per contest (party NULL) from theta sketches.
 
-    One aggregation: every counted vote row feeds its contest's sketch and,
-    when valid, its party's sketch.  Sketches are built map-side and merged, so
-    no exact distinct set is ever shuffled; the relative standard error is
-    about 1.04 / sqrt(2^lg_config_k) (0.4 % at the default).
+    Votes are checked and sketched where they are read, so no ballot is
+    shuffled.  Over-voted ballots are found from voter ids, vote numbers and a
+    hash of each row; the sketches of their voters are subtracted.  The
+    relative standard error is about 1 / sqrt(2^lg_nom_entries) (0.4 % at the default).
     """
-    counted = validated.filter(F.col("status") != "overvote")
-    party = F.when(F.col("status") == "valid", strip_whitespace("party"))
-    keys = F.explode(F.array(F.lit(None).cast("string"), party)).alias("key")
-    marked = counted.select("contest_id", "voter_id", keys)
-    # An invalid row's second key is NULL too; it adds nothing new to the contest sketch.
-    sketches = (marked.groupBy("contest_id", F.col("key").alias("party"))
-                .agg(F.hll_sketch_estimate(F.hll_sketch_agg("voter_id", lg_config_k)).alias("voters")))
-    return sketches.select("contest_id", "party", F.col("voters").cast("long").alias("voters"))
+    rows = ballots.select("voter_id", "vote_no", F.xxhash64(*BALLOT_COLUMNS).alias("row"))
+    over = (rows.groupBy("voter_id").agg(F.max("vote_no").alias("last"), F.count_distinct("row").alias("rows"))
+            .where((F.col("last") > MAX_VOTES) | (F.col("rows") > MAX_VOTES)).select("voter_id"))
+    known = contest_parties(roster).withColumnRenamed("party", "_party")
+    pos = F.col("list_position")
+    checked = (ballots.withColumn("_party", strip_whitespace("party")).join(known, ["contest_id", "_party"], "left")
+               .select("contest_id", "voter_id", F.when(pos <= F.col("max_position"), F.col("_party")).alias("_party")))
+
+    def sketches(votes: DataFrame, name: str) -> DataFrame:
+        keys = F.explode(F.array(F.lit(None).cast("string"), "_party")).alias("party")
+        return (votes.select("contest_id", "voter_id", keys).groupBy("contest_id", "party")
+                .agg(F.theta_sketch_agg("voter_id", lg_nom_entries).alias(name)))
+
+    everyone = sketches(checked, "all")
+    void = sketches(checked.join(over, "voter_id", "left_semi"), "void").withColumnsRenamed(
+        {"contest_id": "_contest", "party": "_party"})
+    left = F.when(F.col("void").isNull(), F.col("all")).otherwise(F.theta_difference("all", "void"))
+    return (everyone.join(void, (F.col("contest_id") == F.col("_contest"))
+                          & F.col("party").eqNullSafe(F.col("_party")), "left")
+            .select("contest_id", "party", F.theta_sketch_estimate(left).cast("long").alias("voters"))
+            .where("voters > 0"))
 
 
 def approx_covoter_counts(validated: DataFrame, lg_nom_entries: int = 14) -> DataFrame:

@@ -81,7 +81,7 @@ def party_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_voter_counts(spark: SparkSession, base: str) -> DataFrame:
-    return cv.approx_voter_counts(validated_ballots(spark, base))
+    return cv.approx_voter_counts(tables.ballots(spark, base), tables.candidates(spark, base))
 
 
 def approx_covoter_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,24 +1,25 @@
-"""A keyed table of current precinct counts, partitioned by contest.
+"""A keyed table of current precinct counts, partitioned by contest and precinct bucket.
 
-Each upsert reads only the partitions of the contests a delivery touches,
-merges the delivery into them (newest revision wins) and replaces just those
-partitions.  The merge result is staged first, because a partition cannot be
-overwritten by a job that is still reading it.
+Each upsert reads only the buckets a delivery touches, merges the delivery
+into them (newest revision wins) and replaces just those.  The merge result is
+checkpointed first, because a partition cannot be overwritten by a job that is
+still reading it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from seatwise.operators.results import CURRENT_COLUMNS, merge_reports
+from seatwise.session import cut_lineage
 from seatwise.sources.store import _exists
 
+BUCKETS = 4
+PARTITIONS = ("contest_id", "bucket")
 STORED_COLUMNS = ("precinct_id", "party", "list_position", "revision", "received_at", "report_id",
-                  "votes", "reported_at", "contest_id")
+                  "votes", "reported_at", *PARTITIONS)
 PUBLIC_COLUMNS = ("contest_id", "precinct_id", "party", "list_position", "revision", "votes",
                   "reported_at")
 
@@ -26,8 +27,12 @@ PUBLIC_COLUMNS = ("contest_id", "precinct_id", "party", "list_position", "revisi
 def table_schema(reports_schema: StructType) -> StructType:
     """Stored schema: the report columns' own types, contest_id (the partition) as text."""
     by_name = {f.name: f for f in reports_schema.fields}
-    fields = [by_name[c] for c in STORED_COLUMNS if c != "contest_id"]
-    return StructType([*fields, StructField("contest_id", StringType())])
+    fields = [by_name[c] for c in STORED_COLUMNS if c not in PARTITIONS]
+    return StructType([*fields, StructField("contest_id", StringType()), StructField("bucket", IntegerType())])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("precinct_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def read_current(spark, table: str, reports_schema: StructType,
@@ -45,7 +50,7 @@ def read_current(spark, table: str, reports_schema: StructType,
     else:
         stored = spark.read.schema(schema).parquet(path)
     if with_tiebreak:
-        return stored.select(*CURRENT_COLUMNS)
+        return stored.select(*CURRENT_COLUMNS, "bucket")
     return (stored.withColumn("reported_at", F.col("reported_at").cast("timestamp"))
             .select(*PUBLIC_COLUMNS))
 
@@ -54,14 +59,13 @@ def upsert(incoming: DataFrame, table: str) -> None:
     """Merge one delivery of precinct reports into the table at ``table``."""
     spark = incoming.sparkSession
     delivery = incoming.select(*CURRENT_COLUMNS)
-    touched = delivery.select("contest_id").distinct()
+    touched = delivery.select("contest_id", _bucket()).distinct()
     current = (read_current(spark, table, delivery.schema, with_tiebreak=True)
-               .join(touched, "contest_id", "left_semi"))
-    staged = f"{table}/staging/{uuid.uuid4().hex}"
-    merge_reports(current, delivery).write.mode("errorifexists").parquet(staged)
-    (spark.read.parquet(staged).select(*STORED_COLUMNS)
+               .join(touched, list(PARTITIONS), "left_semi"))
+    merged = cut_lineage(merge_reports(current, delivery).withColumn("bucket", _bucket()))
+    (merged.select(*STORED_COLUMNS).hint("rebalance", *PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("contest_id").parquet(f"{table}/data"))
+     .partitionBy(*PARTITIONS).parquet(f"{table}/data"))
 
 
 def reports_as_delivered(reports: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def test_sketches_in_estimation_mode(spark):
                                    "contest_id string, party string, list_position int")
     validated = cv.ballots_validation(ballots, roster)
     members = {p: {i for i in range(n) if rule(i)} for p, rule in rules.items()}
-    voters = {(r.contest_id, r.party): r.voters for r in cv.approx_voter_counts(validated).collect()}
+    voters = {(r.contest_id, r.party): r.voters for r in cv.approx_voter_counts(ballots, roster).collect()}
     exact = {("X", p): len(m) for p, m in members.items()} | {("X", None): n}
     assert set(voters) == set(exact)
     for k, v in exact.items():

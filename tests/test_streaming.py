@@ -15,6 +15,7 @@ from seatwise.operators.results import current_counts, delivery_audit, precinct_
 from seatwise.sources import current_counts as cc
 from seatwise.sources import tables
 from seatwise.streaming import covoting as cs
+from seatwise.streaming import ledger
 from seatwise.streaming import precincts as ps
 
 REPORT_SCHEMA = ("report_id long, contest_id string, precinct_id string, party string, "
@@ -108,15 +109,37 @@ def test_ballot_split_across_batches_and_overvote_retracted(spark):
 
     def contributions(rows):
         df = spark.createDataFrame([(1, rows)], schema)
-        return sorted(((r.contest_id, r.party_x, r.party_y)
-                       for r in cs.ballot_contributions(df).collect() if r.contest_id), key=str)
+        [ballot] = cs.ballot_contributions(df).collect()
+        return [(c.contest_id, sorted(c.parties)) for c in ballot.chosen]
 
-    assert contributions([a]) == sorted([("X", "A", "A"), ("X", None, None)], key=str)
-    both = contributions([a, b])
-    assert ("X", "A", "B") in both and ("X", "B", "A") in both and len(both) == 5
+    assert contributions([a]) == [("X", ["A"])]
+    assert contributions([a, b]) == [("X", ["A", "B"])]
     assert contributions([a, b, c]) == []
 
 
+def test_log_holds_one_row_per_changed_key_and_folds(spark, tmp_path):
+    write, schema = ledger.batch_writer(f"{tmp_path}/log"), "k long, v string"
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(3, None)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+        if batch == 1:
+            ledger.fold(spark, f"{tmp_path}/log", ["k"], schema)
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 4
+    write(spark.createDataFrame([(1, "no longer read")], schema), 0)
+    newest = ledger.latest(spark, f"{tmp_path}/log", ["k"], schema)
+    assert sorted(map(tuple, newest.collect())) == [(1, "a"), (2, "c"), (3, None)]
+
+
+def test_upsert_leaves_untouched_buckets_and_writes_few_files(spark, tmp_path):
+    rows = [(i, f"C{i % 3}", f"p{i}", "A", 0, i, 1, _t(0), _t(1)) for i in range(300)]
+    first = cc.reports_as_delivered(spark.createDataFrame(rows, REPORT_SCHEMA).repartition(8))
+    cc.upsert(first, str(tmp_path))
+    files = lambda: {str(p) for p in tmp_path.rglob("*.parquet")}
+    before = files()
+    assert len(before) <= 3 * cc.BUCKETS
+    cc.upsert(first.where("precinct_id = 'p5'").withColumn("revision", F.lit(2)), str(tmp_path))
+    assert len(before - files()) == 1 and len(files()) == len(before)
+
+
 def test_delivery_audit_of_example_deliveries(spark):
     every = spark.createDataFrame([r for d in DELIVERIES for r in d], REPORT_SCHEMA)
     got = {r.contest_id: r for r in delivery_audit(every).collect()}
