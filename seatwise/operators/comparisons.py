@@ -131,3 +131,48 @@ def top_candidates_named(votes: DataFrame, k: int = 20) -> DataFrame:
     return (votes.where("list_position >= 1").withColumn("rank", F.row_number().over(best).cast("int"))
             .where(F.col("rank") <= k)
             .select("contest_id", "rank", "candidate", "party", "list_position", "votes"))
+
+
+def recount_reconciliation(ballots: DataFrame, reported: DataFrame) -> DataFrame:
+    """Recounted ballots against the final precinct reports, line by line.
+
+    ``ballots`` has each ballot's ``votes``, an array of (party,
+    list_position); ballots of one to five votes count.  ``reported`` has the
+    final ``votes`` per contest, precinct, party and list position.  Covers
+    the precincts with a recounted ballot, valid or not.
+    """
+    precinct = ["contest_id", "precinct_id"]
+    line = [*precinct, "party", "list_position"]
+    counted = (ballots.where(F.size("votes").between(1, 5)).select(*precinct, F.explode("votes").alias("v"))
+               .select(*precinct, "v.party", "v.list_position").dropna().groupBy(*line)
+               .agg(F.count("*").alias("recounted")))
+    reported = reported.select(*line, F.coalesce("votes", F.lit(0)).alias("reported")).join(
+        ballots.select(*precinct).distinct(), precinct, "left_semi")
+    rows = (reported.join(counted, line, "full")
+            .withColumn("recounted", F.coalesce("recounted", F.lit(0)))
+            .withColumn("difference", F.col("recounted") - F.coalesce("reported", F.lit(0))))
+    agrees = F.min(F.col("difference") == 0).over(Window.partitionBy(*precinct))
+    return rows.select(*line, "reported", "recounted", "difference", agrees.alias("precinct_agrees"))
+
+
+def roster_audit(page_votes: DataFrame, roster: DataFrame) -> DataFrame:
+    """Annotated rosters against the candidates of the published pages.
+
+    One row per candidate place on either side, for contests with a page.
+    Names are compared without any white space.
+    """
+    key = ["contest_id", "party", "list_position"]
+    bare = lambda name: F.regexp_replace(name, r"(?U)\s+", "")
+    pages = page_votes.where("list_position >= 1").select(*key, F.col("candidate").alias("page_name"),
+                                                          F.lit(True).alias("on_page"))
+    marks = F.struct(F.coalesce(F.concat(F.lit("="), "weiblich"), F.lit("")).alias("w"),
+                     F.coalesce(F.concat(F.lit("="), "migration"), F.lit("")).alias("m"))
+    held = (roster.join(page_votes.select("contest_id").distinct(), "contest_id", "left_semi").groupBy(*key)
+            .agg(F.collect_set(bare("candidate")).alias("names"), F.size(F.collect_set(marks)).alias("marks")))
+    names = F.coalesce(F.size("names"), F.lit(0)).cast("long")
+    status = (F.when(F.col("on_page").isNull(), "not_on_page").when(F.col("names").isNull(), "not_in_roster")
+              .when(names > 1, "ambiguous").when(F.get("names", F.lit(0)).eqNullSafe(bare("page_name")), "match")
+              .otherwise("name_differs"))
+    return pages.join(held, key, "full").select(
+        *key, "page_name", F.when(F.col("names").isNull(), 0).otherwise(names).cast("long").alias("roster_names"),
+        status.alias("status"), F.coalesce(F.col("marks") > 1, F.lit(False)).alias("annotations_differ"))

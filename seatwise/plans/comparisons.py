@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.operators import allocation as al
 from seatwise.operators import comparisons as cp
 from seatwise.operators import reports as rp
-from seatwise.operators.results import precinct_results
+from seatwise.operators.results import current_counts, precinct_results
 from seatwise.plans.ingest import ingest_result_pages, page_to_mandates
 from seatwise.plans.seats import vote_table
 from seatwise.sources import tables
@@ -45,3 +45,14 @@ def candidate_finder(spark: SparkSession, base: str) -> DataFrame:
 def top_candidates_named(spark: SparkSession, base: str) -> DataFrame:
     """The twenty candidates with most personal votes on each contest's result page."""
     return cp.top_candidates_named(ingest_result_pages(spark, base))
+
+
+def recount_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Recounted ballots against the final precinct reports, to find miscounted precincts."""
+    return cp.recount_reconciliation(tables.read_table(spark, base, "recount_ballots"),
+                                     current_counts(tables.precinct_reports(spark, base)))
+
+
+def roster_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Hand-annotated rosters against the candidates on the published pages."""
+    return cp.roster_audit(ingest_result_pages(spark, base), tables.candidates(spark, base))

@@ -53,3 +53,15 @@ rows AS (SELECT k.district_code, k.n, k.m, k.party, COALESCE(s.votes, 0) AS vote
 SELECT district_code, a.election_id, party, votes, vote_share, seats, b.election_id AS previous_election,
        previous_share, vote_share - previous_share AS swing, seats - previous_seats AS seat_change
 FROM rows r JOIN elections a ON a.n = r.n LEFT JOIN elections b ON b.n = r.m"""
+
+RECOUNT_RECONCILIATION_SQL = "WITH" + VOTE_TABLE_CTE + """,
+places AS (SELECT DISTINCT contest_id, precinct_id FROM recount_ballots),
+entries AS (SELECT contest_id, precinct_id, unnest(votes) AS v FROM recount_ballots WHERE len(votes) BETWEEN 1 AND 5),
+counted AS (SELECT contest_id, precinct_id, v.party AS party, v.list_position AS list_position, COUNT(*) AS n
+            FROM entries WHERE v.party IS NOT NULL AND v.list_position IS NOT NULL GROUP BY ALL),
+reports AS (SELECT contest_id, precinct_id, party, list_position, COALESCE(votes, 0) AS reported
+            FROM cur JOIN places USING (contest_id, precinct_id)),
+lines AS (SELECT contest_id, precinct_id, party, list_position, reported, COALESCE(n, 0) AS recounted,
+                 COALESCE(n, 0) - COALESCE(reported, 0) AS difference
+          FROM reports FULL JOIN counted USING (contest_id, precinct_id, party, list_position))
+SELECT *, bool_and(difference = 0) OVER (PARTITION BY contest_id, precinct_id) AS precinct_agrees FROM lines"""

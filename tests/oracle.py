@@ -8,7 +8,7 @@ import os
 import duckdb
 
 INPUT_TABLES = ("contests", "parties", "candidates", "result_pages", "precinct_reports", "ballots",
-                "contest_districts")
+                "contest_districts", "recount_ballots")
 
 
 def duck_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:

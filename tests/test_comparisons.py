@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from seatwise.operators.comparisons import find_candidates, numbered
+from seatwise.operators.comparisons import find_candidates, numbered, roster_audit
 from seatwise.plans import comparisons, comparisons_sql as sql, ingest
 from tests.oracle import assert_matches_sql, normalized
 
@@ -13,6 +13,7 @@ from tests.oracle import assert_matches_sql, normalized
     (comparisons.disproportionality, sql.DISPROPORTIONALITY_SQL),
     (comparisons.precinct_outliers, sql.PRECINCT_OUTLIERS_SQL),
     (comparisons.election_swing, sql.ELECTION_SWING_SQL),
+    (comparisons.recount_reconciliation, sql.RECOUNT_RECONCILIATION_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, scale, job, statement):
@@ -50,3 +51,17 @@ def test_outcomes_survive_csv(spark, small_dir):
     same = [ingest.write_mandates_csv(spark, small_dir), ingest.page_to_mandates(spark, small_dir)]
     first, second = (normalized(tuple(r) for r in df.collect()) for df in same)
     assert first == second and same[0].dtypes == same[1].dtypes
+
+
+def test_roster_audit_of_example_rosters(spark):
+    """Made-up names on a page and in a roster."""
+    page = spark.createDataFrame([("x", "P", i, n, 1) for i, n in enumerate(["", "Ö, A", "B, C", "D, E", None, "F, G"])],
+                                 "contest_id string, party string, list_position int, candidate string, votes long")
+    roster = spark.createDataFrame(
+        [("x", "P", 1, "Ö,\u00a0A", "ja", None), ("x", "P", 1, "Ö, A ", "ja", ""), ("x", "P", 2, "b, c", None, None),
+         ("x", "P", 3, "D, E", None, "ja"), ("x", "P", 3, "D, X", None, "ja"), ("x", "P", 9, "N, N", "", ""),
+         ("y", "P", 1, "no page", None, None)],
+        "contest_id string, party string, list_position int, candidate string, weiblich string, migration string")
+    got = {r.list_position: (r.roster_names, r.status, r.annotations_differ) for r in roster_audit(page, roster).collect()}
+    assert got == {1: (1, "match", True), 2: (1, "name_differs", False), 3: (2, "ambiguous", False),
+                   4: (0, "not_in_roster", False), 5: (0, "not_in_roster", False), 9: (1, "not_on_page", False)}
