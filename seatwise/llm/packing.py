@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from seatwise.llm.common import documents, kept_by_worker
 
 MOST_OPEN = 2000      # open windows a task holds before it fills them up
-MOST_CACHED = 1_500_000
+RECENT_WORDS = 900_000  # words in each of the two generations that a worker keeps
 SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 TOKEN_BYTES = 4
 
@@ -37,15 +37,20 @@ class WordTokens(dict):
 
     def __init__(self, path: str):
         super().__init__({"": b""})
+        self.older: dict[str, bytes] = {}
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".,":
-            tokens = self[word[:-1]] + self[word[-1]] if word[:-1].isalpha() else self._encode(word)
-        elif word.isalpha() and word != (small := word.lower()) and small.isalpha() and "Σ" not in word:
-            tokens = self[small]
+        if word in self.older:
+            self[word] = tokens = self.older[word]
+            return tokens
+        mark = word[-1] if len(word) > 1 and word[-1] in ".," else ""
+        letters = word[:-1] if mark else word
+        small = letters.lower()
+        if letters.isalpha() and small.isalpha() and "Σ" not in letters and small != word:
+            tokens = self[small] + self[mark]
         else:
             tokens = self._encode(word)
         self[word] = tokens
@@ -59,7 +64,8 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if len(self) > MOST_CACHED:
+        if len(self) > RECENT_WORDS:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
@@ -89,12 +95,11 @@ class SumOfSquaresPacker:
 
     def _place(self, piece: tuple, length: int) -> None:
         """Put the piece on the level where the sum of squared counts grows least."""
-        levels = self.count[:self.size - length + 1]
-        growth = 2 * self.count[length:] + 1 - 2 * levels + 1
-        growth[0] = 2 * self.count[length] + 1                    # a new window leaves no level
-        growth[-1] = 1 - 2 * levels[-1] if len(levels) > 1 else 0  # a full window joins none
-        growth[1:][levels[1:] == 0] = np.iinfo(np.int64).max
-        level = len(growth) - 1 - int(growth[::-1].argmin())
+        filled = np.flatnonzero(self.count[:self.size - length + 1])
+        growth = 2 * (self.count[filled + length] - self.count[filled]) + 2 - (filled + length == self.size)
+        best = int(growth[::-1].argmin()) if len(filled) else 0    # of equal levels the fullest
+        # A new window adds to a level and leaves none.
+        level = int(filled[::-1][best]) if len(filled) and growth[::-1][best] <= 2 * self.count[length] + 1 else 0
         if level:
             window = self.windows[level].pop()
             self.count[level] -= 1
