@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
@@ -28,6 +29,7 @@ REPORTING = frozenset("word words term called said says quote quoted wrote wort
                       "mot terme citation palabra término dijo escribió cita".split())
 ADDRESS = frozenset("you your youre du dein deine ihr tu toi ton vous tú eres usted".split())
 BASE_SCORE = 0.01
+PER_CLASS = 4000      # labelled documents of each class to learn from
 MOST_CACHED = 1_000_000
 
 
@@ -35,8 +37,8 @@ class LexiconAutomaton:
     """Finds the lexicon term nearest to a word.
 
     ``terms`` maps a term to (weight, is_stem). A stem matches, without errors,
-    every word that begins with it. Other terms allow one edit from five
-    letters and two from nine. The automaton's states are sets of
+    every word that begins with it. Other terms of a weight of 0.9 or more allow
+    one edit from five letters and two from nine. The automaton's states are sets of
     (trie node, errors so far); they are built when a word first needs them.
     """
 
@@ -45,7 +47,7 @@ class LexiconAutomaton:
         self.ends: dict[int, tuple[float, bool, int]] = {}
         self.allowed = [0]
         for term, (weight, is_stem) in terms.items():
-            edits = 0 if is_stem else (len(term) >= 5) + (len(term) >= 9)
+            edits = 0 if is_stem or weight < 0.9 else (len(term) >= 5) + (len(term) >= 9)
             node = 0
             self.allowed[0] = max(self.allowed[0], edits)
             for letter in term:
@@ -115,7 +117,7 @@ def context_factor(tokens: list[str], at: int) -> float:
     return (0.5 if quoted else 1.0) * (0.8 if near & REPORTING else 1.0)
 
 
-def text_score(text: str, hits: dict[str, tuple[float, int]], per_error: float = 0.7) -> float:
+def text_score(text: str, hits: dict[str, tuple[float, int]], per_error: float = 0.85) -> float:
     """Chance that at least one hit of the text is abuse."""
     tokens = TOKEN.findall(text)
     clean = 1 - BASE_SCORE
@@ -155,37 +157,39 @@ def _misspelt(terms: dict[str, tuple[float, bool]]):
     return misspelt
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_terms: int = 20_000
+def learn_lexicon(docs: DataFrame, sample: DataFrame, most_terms: int = 20_000
                   ) -> tuple[dict[str, tuple[float, bool]], frozenset[str]]:
     """Terms with their weights, and clean words that only look like a misspelt term.
 
-    Learned from at most ``per_class`` toxic and as many clean labelled
-    documents. A word or stem (first four to six letters of several words)
+    ``sample`` (doc_id, toxic) names the labelled documents to learn from. A word or stem (first four to six letters of several words)
     enters if its documents are toxic more often than chance allows among all
     words seen; its weight is its smoothed share of toxic documents.
     """
-    sample = cut_lineage(sample_ids(labels, "doc_id", "toxic", per_class))
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return {}, frozenset()
     prior = toxic / (toxic + clean)
-    words = cut_lineage(
-        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        .select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\w@$À-ɏ]+)"))))
-                .alias("term"))
-        .where(F.length("term").between(3, 40))
-        .groupBy("term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
-    stems = (words.select("term", "t", "c", F.explode(F.sequence(F.lit(4), F.lit(6))).alias("n"))
-             .where(F.length("term") > F.col("n")).groupBy(F.left("term", F.col("n")).alias("term"))
-             .agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count("*").alias("forms"))
-             .where("forms >= 5").drop("forms"))
+    held = F.filter(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\w@$À-ɏ]+)"))),
+                    lambda w: F.length(w).between(3, 40))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", held.alias("words"))
+    counts = F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
+    words = cut_lineage(rows.select("toxic", F.explode("words").alias("term")).groupBy("term").agg(*counts))
+    # Only beginnings of several words of toxic documents can be stems; these are counted by document.
+    likely = (words.where("t > 0").select("term", "t", "c", F.explode(F.sequence(F.lit(4), F.lit(6))).alias("n"))
+              .where(F.length("term") > F.col("n")).groupBy(F.left("term", F.col("n")).alias("term"))
+              .agg(F.count("*").alias("forms"), F.sum("t").alias("t"), F.sum("c").alias("c"))
+              .where((F.col("forms") >= 5) & (F.col("t") > F.col("c") * toxic / clean)).select("term"))
+    begins = F.array_distinct(F.flatten(F.transform(F.filter("words", lambda w: F.length(w) > 4), lambda w: F.array(
+        F.left(w, F.lit(4)), F.left(w, F.lit(5)), F.left(w, F.lit(6))))))
+    stems = (rows.select("toxic", F.explode(begins).alias("term")).join(likely, "term", "left_semi")
+             .groupBy("term").agg(*counts))
     bar = log2(max(2, words.count())) - 2
     share = F.col("t") / (F.col("t") + F.col("c"))
     surprise = (F.col("t") * F.log2(share / prior)
                 + F.when(F.col("c") > 0, F.col("c") * F.log2((1 - share) / (1 - prior))).otherwise(0.0))
     found = (words.withColumn("stem", F.lit(False)).union(stems.withColumn("stem", F.lit(True)))
-             .where((share > 0.8) & (surprise >= bar))
+             .where((share > 0.5) & (surprise >= bar))
              .select("term", "stem", ((F.col("t") + 2 * prior) / (F.col("t") + F.col("c") + 2)).alias("weight"),
                      surprise.alias("surprise"))
              .orderBy(F.desc("surprise"), "term", "stem").limit(most_terms).collect())
@@ -197,15 +201,32 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, per_class: int = 4000, mos
     return terms, frozenset(r.term for r in harmless.select("term").collect())
 
 
+def calibration(scored: DataFrame, steps: int = 25) -> tuple[float, float]:
+    """Slope and intercept that turn the evidence of (evidence, toxic) rows into a probability."""
+    rows = np.array([(r.evidence, r.toxic) for r in scored.collect()], float).reshape(-1, 2)
+    design, label, fit = np.column_stack([rows[:, 0], np.ones(len(rows))]), rows[:, 1], np.array([1.0, -2.0])
+    for _ in range(steps if len(rows) else 0):  # Newton's method with a weak pull towards the start
+        chance = 1 / (1 + np.exp(-design @ fit))
+        slope = design.T @ (chance - label) + 0.1 * (fit - (1, -2))
+        fit = fit - np.linalg.solve((design * (chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+    return max(0.1, float(fit[0])), float(fit[1])
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
     """``docs`` with the toxicity of each whole text in ``column``, from 0 to 1.
 
-    The lexicon is learned from ``labelled`` (doc_id, text) and ``labels``
-    (doc_id, toxic). Texts without a hit, null and empty ones included, score
-    0.01. A column of that name is replaced; other columns stay.
+    The lexicon is learned from a bounded sample of ``labelled`` (doc_id, text)
+    and ``labels`` (doc_id, toxic), and so is the probability that goes with the
+    hits of a text. Texts without a hit, null and empty ones included, share the
+    lowest score. A column of that name is replaced; other columns stay.
     """
-    terms, harmless = learn_lexicon(labelled, labels)
-    return docs.withColumn(column, _scorer(terms, harmless)("text"))
+    sample = cut_lineage(sample_ids(labels, "doc_id", "toxic", PER_CLASS))
+    terms, harmless = learn_lexicon(labelled, sample)
+    scorer = _scorer(terms, harmless)
+    evidence = -F.log(1.0 - F.least(scorer("text"), F.lit(1 - 1e-6)))
+    slope, start = calibration(labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                               .select(evidence.alias("evidence"), "toxic")) if terms else (1.0, -2.0)
+    return docs.withColumn(column, 1 / (1 + F.exp(-(slope * evidence + start))))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from seatwise.llm.toxicity import BASE_SCORE, LexiconAutomaton, context_factor, score_toxicity
+from seatwise.llm.toxicity import LexiconAutomaton, context_factor, score_toxicity
 from tests.llm.conftest import ENGLISH, sentence, table
 
 
@@ -52,7 +52,7 @@ def test_misspelt_terms_are_found(spark, labelled):
     new = table(spark, ["you blorgfase there", "green stones and people", "a snarkwit", None, ""])
     scores = [r.score for r in score_toxicity(new, *labelled).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 and scores[2] > 0.5
-    assert scores[1] == scores[3] == scores[4] == pytest.approx(BASE_SCORE)
+    assert scores[1] == scores[3] == scores[4] < 0.3
 
 
 def test_odd_rows(labelled, odd_documents, no_documents):
