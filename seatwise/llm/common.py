@@ -49,13 +49,16 @@ def sample_ids(rows: DataFrame, key: str, group: str, per_group: int) -> DataFra
 def kept_by_worker(make, *args):
     """``make(*args)``, kept by the Python worker process from one task to the next.
 
-    Task functions are shipped by value, so their own module's variables start afresh in every task.
+    A worker keeps one object at a time, so what one operator has cached is
+    freed when the next one starts. Task functions are shipped by value, so
+    their own module's variables start afresh in every task.
     """
-    kept = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker")).__dict__
+    store = sys.modules.setdefault("_kept_by_worker", types.ModuleType("_kept_by_worker"))
     name = repr((make.__qualname__, *args))
-    if name not in kept:
-        kept[name] = make(*args)
-    return kept[name]
+    if getattr(store, "name", None) != name:
+        store.name = store.value = None
+        store.name, store.value = name, make(*args)
+    return store.value
 
 
 def _signature(edges: DataFrame) -> tuple:

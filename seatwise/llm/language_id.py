@@ -10,6 +10,7 @@ distinct word it meets.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from seatwise.llm.common import LETTER, documents, fold, sample_ids
+from seatwise.llm.common import LETTER, documents, fold, kept_by_worker, sample_ids
 
 HIDDEN = 16
 SEGMENT = 48        # longer words are read in segments of so many bytes
 UNDETERMINED = "und"
 RESULT = "struct<lang_pred: string, score: double>"
-MOST_CACHED = 600_000
+MOST_CACHED = 400_000   # words whose sums a worker keeps
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -153,29 +154,47 @@ def word_sums(net: dict, words: list[str], chunk: int = 8192) -> np.ndarray:
     return out
 
 
+class WordSums:
+    """What ``word_sums`` gives for the words seen so far; ``of`` names the network."""
+
+    def __init__(self, of: str):
+        self.rows: dict[str, int] = {}
+        self.sums: np.ndarray | None = None
+
+    def learn(self, net: dict, texts: list[list[str] | None]) -> None:
+        """Add the words of some split texts."""
+        if len(self.rows) > MOST_CACHED:
+            self.rows, self.sums = {}, None
+        new = list(set().union(*(words for words in texts if words)) - self.rows.keys())
+        if new:
+            at, sums = len(self.rows), word_sums(net, new)
+            self.rows.update(zip(new, range(at, at + len(new))))
+            self.sums = sums if self.sums is None else np.concatenate([self.sums, sums])
+
+    def total(self, words: list[str]) -> np.ndarray:
+        """The sum over all words of a text."""
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        return self.sums[rows].sum(axis=0, dtype=np.float64)
+
+
 def _predictor(net: dict, languages: list[str]):
+    name = hashlib.sha256(b"".join(net[k].tobytes() for k in sorted(net))).hexdigest()
+
     @arrow_udf(RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, int] = {}
-        sums = np.zeros((0, len(languages) + 1), np.float32)
+        known = kept_by_worker(WordSums, name)
         for texts in batches:
             names, scores = [], []
-            if len(known) > MOST_CACHED:
-                known, sums = {}, sums[:0]
             for start in range(0, len(texts), 500):
                 parts = [t.lower().split() if t and languages and LETTER.search(t) else None
                          for t in texts.slice(start, 500).to_pylist()]
-                new = list(set().union(*(p for p in parts if p)) - known.keys())
-                if new:
-                    known.update(zip(new, range(len(sums), len(sums) + len(new))))
-                    sums = np.concatenate([sums, word_sums(net, new)])
+                known.learn(net, parts)
                 for words in parts:
                     if not words:
                         names.append(UNDETERMINED)
                         scores.append(0.0)
                         continue
-                    total = sums[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(
-                        axis=0, dtype=np.float64)
+                    total = known.total(words)
                     best = int(total[:-1].argmax())
                     names.append(languages[best])
                     scores.append(min(1.0, float(total[best] / total[-1])))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from seatwise.llm.common import documents, kept_by_worker
 
 MOST_OPEN = 2000      # open windows a task holds before it fills them up
-RECENT_WORDS = 900_000  # words in each of the two generations that a worker keeps
+RECENT_WORDS = 400_000  # words in each of the two generations that a worker keeps
 SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 TOKEN_BYTES = 4
 
