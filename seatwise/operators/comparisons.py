@@ -176,3 +176,34 @@ def roster_audit(page_votes: DataFrame, roster: DataFrame) -> DataFrame:
     return pages.join(held, key, "full").select(
         *key, "page_name", F.when(F.col("names").isNull(), 0).otherwise(names).cast("long").alias("roster_names"),
         status.alias("status"), F.coalesce(F.col("marks") > 1, F.lit(False)).alias("annotations_differ"))
+
+
+def recounted_votes(ballots: DataFrame, current: DataFrame) -> DataFrame:
+    """The vote table with recounted precincts taken from their ballots, next to the reported one.
+
+    ``current`` has the final votes per contest, precinct, party and list
+    position.  A precinct with any recounted ballot takes all its counts from
+    its valid ballots.  Columns: contest_id, party, list_position,
+    votes_before, votes_after, for contests with a recounted ballot.
+    """
+    line = ["contest_id", "party", "list_position"]
+    current = current.join(ballots.select("contest_id").distinct(), "contest_id", "left_semi")
+    places = ballots.select("contest_id", "precinct_id", F.lit(True).alias("again")).distinct()
+    reported = current.join(places, ["contest_id", "precinct_id"], "left").select(
+        *line, F.coalesce("votes", F.lit(0)).alias("before"),
+        F.when(F.col("again").isNull(), F.coalesce("votes", F.lit(0))).otherwise(0).alias("after"))
+    counted = (ballots.where(F.size("votes").between(1, 5)).select("contest_id", F.explode("votes").alias("v"))
+               .groupBy("contest_id", "v.party", "v.list_position").agg(F.count("*").alias("after"))
+               .join(current.select(*line).distinct(), line, "left_semi"))
+    return (reported.union(counted.select(*line, F.lit(0), "after")).groupBy(*line)
+            .agg(F.sum("before").cast("long").alias("votes_before"), F.sum("after").cast("long").alias("votes_after")))
+
+
+def recount_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Candidates' outcomes under the current rule before and after a recount."""
+    key = ["contest_id", "party", "list_position"]
+    won = lambda c: F.coalesce(F.col(c).isin("person", "list"), F.lit(False))
+    rows = before.select(*key, F.col("votes").alias("votes_before"), F.col("person_first").alias("outcome_before")).join(
+        after.select(*key, F.col("votes").alias("votes_after"), F.col("person_first").alias("outcome_after")), key)
+    return rows.select(*key, "votes_before", "votes_after", "outcome_before", "outcome_after",
+                       (won("outcome_before") != won("outcome_after")).alias("changed"))

@@ -11,6 +11,7 @@ from seatwise.operators import reports as rp
 from seatwise.operators.results import current_counts, precinct_results
 from seatwise.plans.ingest import ingest_result_pages, page_to_mandates
 from seatwise.plans.seats import vote_table
+from seatwise.session import cut_lineage, run_dir
 from seatwise.sources import tables
 
 
@@ -56,3 +57,23 @@ def recount_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 def roster_audit(spark: SparkSession, base: str) -> DataFrame:
     """Hand-annotated rosters against the candidates on the published pages."""
     return cp.roster_audit(ingest_result_pages(spark, base), tables.candidates(spark, base))
+
+
+def recount_to_mandates(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which candidates win or lose their seat when recounted ballots replace the precinct reports.
+
+    Stores the invalid ballots with a reason in ``out/quarantine`` and the
+    comparison of every recounted precinct in ``out/precincts``.
+    """
+    out = out or run_dir(spark, "recount_to_mandates")
+    ballots, contests = tables.read_table(spark, base, "recount_ballots"), tables.contests(spark, base)
+    held = F.coalesce(F.size("votes"), F.lit(0))
+    reason = F.when(held < 1, "blank").when(held > 5, "more than five votes")
+    ballots.withColumn("reason", reason).where("reason is not null").write.parquet(f"{out}/quarantine")
+    current = cut_lineage(current_counts(tables.precinct_reports(spark, base)))
+    cp.recount_reconciliation(ballots, current).write.parquet(f"{out}/precincts")
+    votes = cut_lineage(cp.recounted_votes(ballots, current).join(contests, "contest_id", "left_semi"))
+    line = ["contest_id", "party", "list_position"]
+    before, after = (al.candidate_mandates(votes.select(*line, F.col(c).alias("votes")), contests)
+                     for c in ("votes_before", "votes_after"))
+    return cp.recount_changes(before, after)

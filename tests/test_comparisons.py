@@ -65,3 +65,26 @@ def test_roster_audit_of_example_rosters(spark):
     got = {r.list_position: (r.roster_names, r.status, r.annotations_differ) for r in roster_audit(page, roster).collect()}
     assert got == {1: (1, "match", True), 2: (1, "name_differs", False), 3: (2, "ambiguous", False),
                    4: (0, "not_in_roster", False), 5: (0, "not_in_roster", False), 9: (1, "not_on_page", False)}
+
+
+def test_a_recount_changes_an_outcome(spark, tmp_path):
+    """Made-up contest with one seat: the recount of precinct p moves it from A to B."""
+    reports = [(1, "x", "p", "A", 0, 9), (2, "x", "p", "B", 1, 2), (3, "x", "q", "A", 1, 1), (4, "x", "q", "B", 0, 1),
+               (5, "y", "p", "A", 1, 4)]
+    spark.createDataFrame([(*r, 1, None, None) for r in reports],
+                          "report_id long, contest_id string, precinct_id string, party string, list_position int, "
+                          "votes long, revision int, reported_at timestamp, received_at timestamp"
+                          ).write.parquet(f"{tmp_path}/precinct_reports.parquet")
+    spark.createDataFrame([(c, "e", 1, 0.0, "dhondt", None) for c in "xy"],
+                          "contest_id string, election_id string, total_seats int, threshold double, seat_method string, "
+                          "first_divisor double").write.parquet(f"{tmp_path}/contests.parquet")
+    ballots = [("x", "p", [("B", 1)] * 5), ("x", "p", [("B", 1), ("C", 1), ("A", None)]), ("x", "p", []),
+               ("x", "p", [("A", 0)] * 6), ("x", "p", None)]
+    spark.createDataFrame([(i, *b) for i, b in enumerate(ballots)],
+                          "ballot_id long, contest_id string, precinct_id string, "
+                          "votes array<struct<party: string, list_position: int>>"
+                          ).write.parquet(f"{tmp_path}/recount_ballots.parquet")
+    got = comparisons.recount_to_mandates(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert {(r.party, r.list_position): tuple(r)[3:] for r in got} == {
+        ("A", 1): (1, 1, "list", "none", True), ("B", 1): (2, 6, "none", "person", True)}
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 3
