@@ -1,25 +1 @@
 """Column expressions shared by the operators: divisors, parsing, recoding, formatting."""
-
-from seatwise.functions.columns import (
-    METHODS,
-    divisor,
-    format_thousands,
-    parse_position,
-    parse_votes,
-    recode_gender,
-    recode_migration,
-    strip_first_die,
-    strip_whitespace,
-)
-
-__all__ = [
-    "METHODS",
-    "divisor",
-    "format_thousands",
-    "parse_position",
-    "parse_votes",
-    "recode_gender",
-    "recode_migration",
-    "strip_first_die",
-    "strip_whitespace",
-]

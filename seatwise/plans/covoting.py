@@ -15,16 +15,16 @@ def validated_ballots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ballots_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Validate ballots, store valid votes and quarantine the rest, and return all rows.
+    """Validate ballots, store valid and blank votes, quarantine the rest, and return all rows.
 
     Both go into one table below ``out`` (a fresh folder below the shared
-    folder by default), partitioned by ``kind`` = 'valid' or 'quarantine'; the
-    status column tells why a row is quarantined.  The returned rows are read
+    folder by default), partitioned by ``kind`` = 'valid', 'blank' or 'quarantine';
+    the status column tells why a row is quarantined.  The returned rows are read
     back from the stored table.
     """
     out = out or run_dir(spark, "ballots_validation")
     validated = validated_ballots(spark, base)
-    kind = F.when(F.col("status") == "valid", "valid").otherwise("quarantine")
+    kind = F.when(F.col("status").isin("valid", "blank"), F.col("status")).otherwise("quarantine")
     validated.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out)
     return spark.read.parquet(out).select(*cv.BALLOT_COLUMNS, "status")
 
