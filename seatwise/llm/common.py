@@ -6,7 +6,7 @@ import re
 import sys
 import types
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from seatwise.session import cut_lineage
 from seatwise.sources.tables import read_table
@@ -35,15 +35,17 @@ def free_name(df: DataFrame, wanted: str) -> str:
 def sample_ids(rows: DataFrame, key: str, group: str, per_group: int) -> DataFrame:
     """Up to ``per_group`` rows of (key, group) for each value of ``group``, the same on every run.
 
-    Rows are taken in the order of a hash of their key; every task keeps at most
-    ``per_group`` rows of a group before the shuffle.
+    Rows are taken in the order of a hash of their key. Large groups are first
+    thinned to about three times the rows wanted, by the same order, so the
+    task that ranks a group reads few rows however large the group is.
     """
-    from pyspark.sql import Window
-
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    return (rows.select(key, group).where(F.col(key).isNotNull() & F.col(group).isNotNull())
+    rows = rows.select(key, group).where(F.col(key).isNotNull() & F.col(group).isNotNull())
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+    place = F.xxhash64(key) / F.lit(2.0**64) + 0.5
+    return (rows.join(sizes, group).where(place * F.col("_size") <= 3 * per_group + 30)
             .withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= per_group).drop("_rank"))
+            .where(F.col("_rank") <= per_group).select(key, group))
 
 
 def kept_by_worker(make, *args):
