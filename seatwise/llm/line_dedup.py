@@ -54,7 +54,9 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
                                                _line_hash))).alias("line"))
     rows = cut_lineage(rows)
     drop, own = free_name(docs, "boilerplate"), free_name(docs, "boilerplate_key")
-    hits = (rows.join(widespread_lines(rows, min_sites), "line").where(F.col("id") > F.col("first_id"))
+    # Stored first, so that the join below can split a line that stands in very many documents.
+    boilerplate = cut_lineage(widespread_lines(rows, min_sites))
+    hits = (rows.join(boilerplate, "line").where(F.col("id") > F.col("first_id"))
             .groupBy(F.col("id").alias(own)).agg(F.collect_set("line").alias(drop)))
     kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains(F.col(drop), _line_hash(x)) | (F.trim(x) == ""))
     joined = docs.join(hits, docs[key] == hits[own], "left")
