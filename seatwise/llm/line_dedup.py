@@ -32,8 +32,9 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     low, high = min_sites * (1 - MARGIN * SKETCH_ERROR), min_sites * (1 + MARGIN * SKETCH_ERROR)
     sketched = cut_lineage(sketched.where(F.col("spread") >= low))
     near = sketched.where(F.col("spread") <= high)
-    exact = (lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
-             .where(F.col("site").isNotNull()).groupBy("line").count().where(F.col("count") >= min_sites))
+    # Distinct before the join: a line in very many documents comes down to one row for each site.
+    exact = (lines.select("line", "site").where(F.col("site").isNotNull()).distinct()
+             .join(near.select("line"), "line", "left_semi").groupBy("line").count().where(F.col("count") >= min_sites))
     return (sketched.where(F.col("spread") > high).select("line", "first_id")
             .union(near.join(exact, "line", "left_semi").select("line", "first_id")))
 
