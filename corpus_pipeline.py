@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Remove lines that stand on ten or more sources, and count the characters again."""
+    """Remove lines that stand on ten or more sources (long ones: three), and count the characters again."""
     kept = line_dedup.remove_boilerplate(docs, counter=None)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 

@@ -1,4 +1,7 @@
+from itertools import combinations
+
 from seatwise.llm.line_dedup import remove_boilerplate
+from tests.llm.conftest import ENGLISH, sentence
 
 SCHEMA = "doc_id long, text string, source string, removed_lines string"
 
@@ -20,6 +23,27 @@ def test_estimates_do_not_change_the_result(spark):
     assert {r.doc_id for r in found} == {site * 100 + n for n in range(20, 61) for site in range(1, n)}
 
 
+def test_long_passages_go_from_few_sites(spark):
+    """Made-up passages of 60 words, most of their copies on one busy site."""
+    passages = {name: sentence(ENGLISH, seed, 60) for seed, name in enumerate(("three", "two"))}
+    sites = {"three": ["busy"] * 12 + ["a", "b", "b"], "two": ["busy"] * 14 + ["a"]}
+    rows = [(100 * k + i, f"own {k} {i}\n{passages[name]}\nshort {name}", site, None)
+            for k, name in enumerate(passages) for i, site in enumerate(sites[name])]
+    found = {r.doc_id: r.text for r in remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, text in found.items() if passages["three"] in text] == [0]
+    assert all(found[i] == f"own 0 {i}\nshort three" for i in range(1, 15))
+    assert all(found[100 + i] == rows[15 + i][1] for i in range(15))
+
+
+def test_few_sites_are_counted_exactly(spark):
+    """Long lines on three sites are found whichever sites these are."""
+    sites = [f"s{i}" for i in range(30)]
+    rows = [(1000 * n + k, f"line {n} " + "x" * 60, site, None)
+            for n, trio in enumerate(combinations(sites, 3)) for k, site in enumerate(trio)]
+    found = remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).where("removed_lines = 1")
+    assert found.count() == len(rows) * 2 // 3
+
+
 def test_odd_rows(odd_documents, no_documents):
     same = remove_boilerplate(odd_documents, min_sites=3, counter=None)
     assert same.columns == odd_documents.columns and same.exceptAll(odd_documents).count() == 0
