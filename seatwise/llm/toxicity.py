@@ -37,27 +37,32 @@ class LexiconAutomaton:
     """Finds the lexicon term nearest to a word.
 
     ``terms`` maps a term to (weight, is_stem). A stem matches, without errors,
-    every word that begins with it. Other terms of a weight of 0.9 or more allow
+    every word that begins with it; it may end in ``*``, so that a word of the
+    same letters can stand beside it. Other terms of a weight of 0.9 or more allow
     one edit from five letters and two from nine. The automaton's states are sets of
     (trie node, errors so far); they are built when a word first needs them.
     """
 
     def __init__(self, terms: dict[str, tuple[float, bool]]):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, tuple[float, bool, int]] = {}
+        self.stems: dict[int, float] = {}
+        self.words: dict[int, tuple[float, int]] = {}
         self.allowed = [0]
         for term, (weight, is_stem) in terms.items():
             edits = 0 if is_stem or weight < 0.9 else (len(term) >= 5) + (len(term) >= 9)
             node = 0
             self.allowed[0] = max(self.allowed[0], edits)
-            for letter in term:
+            for letter in term.removesuffix("*"):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.allowed.append(0)
                 node = self.children[node][letter]
                 self.allowed[node] = max(self.allowed[node], edits)
-            self.ends[node] = max((weight, is_stem, edits), self.ends.get(node, (0.0, False, 0)))
+            if is_stem:
+                self.stems[node] = weight
+            else:
+                self.words[node] = weight, edits
         self.steps: dict[frozenset, dict[str, frozenset]] = {}
         self.accepted: dict[frozenset, tuple[float, int] | None] = {}
         self.start = self._with_deletions({(0, 0)})
@@ -85,9 +90,10 @@ class LexiconAutomaton:
         return self._with_deletions(after)
 
     def _best(self, states: frozenset, stems: bool) -> tuple[float, int] | None:
-        hits = [(errors, -self.ends[node][0]) for node, errors in states
-                if node in self.ends and errors <= self.ends[node][2]
-                and (self.ends[node][1] or not stems) and not (self.ends[node][1] and errors)]
+        hits = [(0, -self.stems[node]) for node, errors in states if node in self.stems and not errors]
+        if not stems:
+            hits += [(errors, -self.words[node][0]) for node, errors in states
+                     if node in self.words and errors <= self.words[node][1]]
         return (-min(hits)[1], min(hits)[0]) if hits else None
 
     def match(self, word: str) -> tuple[float, int] | None:
@@ -193,10 +199,11 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame, most_terms: int = 20_000
              .select("term", "stem", ((F.col("t") + 2 * prior) / (F.col("t") + F.col("c") + 2)).alias("weight"),
                      surprise.alias("surprise"))
              .orderBy(F.desc("surprise"), "term", "stem").limit(most_terms).collect())
-    starts = {r.term for r in found if r.stem}
-    covered = lambda term, below: any(term[:n] in starts for n in range(4, below))
-    terms = {r.term: (r.weight, r.stem) for r in found
-             if not covered(r.term, min(7, len(r.term) if r.stem else len(r.term) + 1))}
+    # A stem stands for longer stems and lends its weight to its words, which stay: only they are found when misspelt.
+    starts = {r.term: r.weight for r in found if r.stem}
+    cover = lambda term, below: next((starts[term[:n]] for n in range(4, below) if term[:n] in starts), None)
+    terms = {r.term + "*": (r.weight, True) for r in found if r.stem and cover(r.term, len(r.term)) is None}
+    terms |= {r.term: (cover(r.term, min(7, len(r.term) + 1)) or r.weight, False) for r in found if not r.stem}
     harmless = words.where((F.col("c") > 0) & (share < 0.5)).where(_misspelt(terms)("term"))
     return terms, frozenset(r.term for r in harmless.select("term").collect())
 

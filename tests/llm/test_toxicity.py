@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from seatwise.llm.toxicity import LexiconAutomaton, context_factor, score_toxicity
+from seatwise.llm.toxicity import LexiconAutomaton, context_factor, learn_lexicon, score_toxicity
 from tests.llm.conftest import ENGLISH, sentence, table
 
 
@@ -33,6 +33,12 @@ def test_stems_match_any_ending():
     assert automaton.match("grobl") is None
 
 
+def test_words_stand_beside_their_stem():
+    automaton = LexiconAutomaton({"grubl*": (0.8, True), "grubl": (0.9, False)})
+    assert automaton.match("grublheit") == (0.8, 0) and automaton.match("grubl") == (0.9, 0)
+    assert automaton.match("gr0bl") == (0.9, 1)
+
+
 def test_quotation_weakens_a_hit():
     assert context_factor('he wrote " blorg " once'.split(), 3) < 0.5
     assert context_factor("you are a blorg".split(), 3) == 1
@@ -55,6 +61,17 @@ def test_misspelt_terms_are_found(spark, labelled):
     assert scores[1] == scores[3] == scores[4] < 0.3
 
 
+def test_learned_stems_keep_misspelt_words(spark):
+    """Five forms of the made-up insult "snarkwit" form a stem; its words are still found when misspelt."""
+    forms = ["snarkwit", "snarkwits", "snarkwitty", "snarkwitism", "snarkwitness"]
+    texts = [sentence(ENGLISH, i, 20) + (f" {forms[i // 2 % 5]} " if i % 2 else " ") + "end" for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    terms, _ = learn_lexicon(table(spark, texts), labels)
+    assert any(is_stem for _, is_stem in terms.values())
+    automaton = LexiconAutomaton(terms)
+    assert automaton.match("snarkwitling")[1] == 0 and automaton.match("sn4rkwit")[1] == 1
+
+
 def test_odd_rows(labelled, odd_documents, no_documents):
     assert score_toxicity(odd_documents, *labelled).where("score < 0.5").count() == odd_documents.count()
     assert score_toxicity(no_documents, *labelled).count() == 0
