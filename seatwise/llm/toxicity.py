@@ -38,8 +38,8 @@ class LexiconAutomaton:
 
     ``terms`` maps a term to (weight, is_stem). A stem matches, without errors,
     every word that begins with it; it may end in ``*``, so that a word of the
-    same letters can stand beside it. Other terms of a weight of 0.9 or more allow
-    one edit from five letters and two from nine. The automaton's states are sets of
+    same letters can stand beside it. Other terms allow one edit from five letters
+    and two from nine. The automaton's states are sets of
     (trie node, errors so far); they are built when a word first needs them.
     """
 
@@ -49,7 +49,7 @@ class LexiconAutomaton:
         self.words: dict[int, tuple[float, int]] = {}
         self.allowed = [0]
         for term, (weight, is_stem) in terms.items():
-            edits = 0 if is_stem or weight < 0.9 else (len(term) >= 5) + (len(term) >= 9)
+            edits = 0 if is_stem else (len(term) >= 5) + (len(term) >= 9)
             node = 0
             self.allowed[0] = max(self.allowed[0], edits)
             for letter in term.removesuffix("*"):
@@ -124,13 +124,16 @@ def context_factor(tokens: list[str], at: int) -> float:
 
 
 def text_score(text: str, hits: dict[str, tuple[float, int]], per_error: float = 0.85) -> float:
-    """Chance that at least one hit of the text is abuse."""
+    """Chance that at least one hit of the text is abuse.
+
+    Each error lowers a hit, and more so for terms of low weight, which clean words resemble more often.
+    """
     tokens = TOKEN.findall(text)
     clean = 1 - BASE_SCORE
     for at, token in enumerate(tokens):
         if token in hits:
             weight, errors = hits[token]
-            clean *= 1 - weight * per_error ** errors * context_factor(tokens, at)
+            clean *= 1 - weight * (weight * per_error) ** errors * context_factor(tokens, at)
     return 1 - clean
 
 

@@ -33,6 +33,10 @@ def test_stems_match_any_ending():
     assert automaton.match("grobl") is None
 
 
+def test_rare_terms_are_found_misspelt():
+    assert LexiconAutomaton({"blorgface": (0.6, False)}).match("bl0rgfase") == (0.6, 2)
+
+
 def test_words_stand_beside_their_stem():
     automaton = LexiconAutomaton({"grubl*": (0.8, True), "grubl": (0.9, False)})
     assert automaton.match("grublheit") == (0.8, 0) and automaton.match("grubl") == (0.9, 0)
