@@ -22,6 +22,7 @@ from seatwise.session import cut_lineage
 from seatwise.sources.tables import read_table
 
 WORD = re.compile(r"[\w@$]+")
+JAVA_WORD = r"([\p{L}\p{N}_@$]+)"    # the same words for Spark, whose \w is ASCII only
 MARKS = '"“”„«»'
 TOKEN = re.compile(rf"[\w@$]+|[{MARKS}]")
 WINDOW = 6
@@ -179,7 +180,7 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame, most_terms: int = 20_000
     if not toxic or not clean:
         return {}, frozenset()
     prior = toxic / (toxic + clean)
-    held = F.filter(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\w@$À-ɏ]+)"))),
+    held = F.filter(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_WORD))),
                     lambda w: F.length(w).between(3, 40))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", held.alias("words"))
     counts = F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")

@@ -76,6 +76,15 @@ def test_learned_stems_keep_misspelt_words(spark):
     assert automaton.match("snarkwitling")[1] == 0 and automaton.match("sn4rkwit")[1] == 1
 
 
+def test_words_of_any_alphabet_are_learned(spark):
+    """Made-up insults in Cyrillic, Greek and Arabic letters."""
+    insults = ["блоргун", "σναρκωτης", "بلورغون"]
+    texts = [sentence(ENGLISH, i, 20) + (f" {insults[i // 2 % 3]} " if i % 2 else " ") + "end" for i in range(240)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    terms, _ = learn_lexicon(table(spark, texts), labels)
+    assert set(insults) <= set(terms)
+
+
 def test_odd_rows(labelled, odd_documents, no_documents):
     assert score_toxicity(odd_documents, *labelled).where("score < 0.5").count() == odd_documents.count()
     assert score_toxicity(no_documents, *labelled).count() == 0
