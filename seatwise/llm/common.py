@@ -36,14 +36,17 @@ def sample_ids(rows: DataFrame, key: str, group: str, per_group: int) -> DataFra
     """Up to ``per_group`` rows of (key, group) for each value of ``group``, the same on every run.
 
     Rows are taken in the order of a hash of their key. Large groups are first
-    thinned to about three times the rows wanted, by the same order, so the
-    task that ranks a group reads few rows however large the group is.
+    thinned to little more than the rows wanted, by the same order and before
+    any shuffle, so the task that ranks a group reads few rows however large
+    the group is. ``group`` must have few values (languages, classes), since
+    their sizes are sent to every task.
     """
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
     rows = rows.select(key, group).where(F.col(key).isNotNull() & F.col(group).isNotNull())
     sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
     place = F.xxhash64(key) / F.lit(2.0**64) + 0.5
-    return (rows.join(sizes, group).where(place * F.col("_size") <= 3 * per_group + 30)
+    enough = per_group + 10 * per_group**0.5 + 30    # ten standard deviations above the rows wanted
+    return (rows.join(F.broadcast(sizes), group).where(place * F.col("_size") <= enough)
             .withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") <= per_group).select(key, group))
 

@@ -167,22 +167,26 @@ def _misspelt(terms: dict[str, tuple[float, bool]]):
     return misspelt
 
 
-def learn_lexicon(docs: DataFrame, sample: DataFrame, most_terms: int = 20_000
+def learn_lexicon(texts: DataFrame, per_toxic: float, per_clean: float, most_terms: int = 20_000
                   ) -> tuple[dict[str, tuple[float, bool]], frozenset[str]]:
     """Terms with their weights, and clean words that only look like a misspelt term.
 
-    ``sample`` (doc_id, toxic) names the labelled documents to learn from. A word or stem (first four to six letters of several words)
-    enters if its documents are toxic more often than chance allows among all
-    words seen; its weight is its smoothed share of toxic documents.
+    ``texts`` (text, toxic) are the sampled texts to learn from; each toxic one
+    stands for ``per_toxic`` documents and each clean one for ``per_clean``. A
+    word or stem (first four to six letters of several words) enters if its
+    texts are toxic more often than chance allows among all words seen. Its
+    weight is the smoothed share of toxic documents among those it stands for,
+    so it does not depend on how large a sample was drawn. At most
+    ``most_terms`` terms enter, the most telling ones first.
     """
-    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    sizes = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return {}, frozenset()
-    prior = toxic / (toxic + clean)
-    held = F.filter(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_WORD))),
-                    lambda w: F.length(w).between(3, 40))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", held.alias("words"))
+    drawn = toxic / (toxic + clean)
+    prior = toxic * per_toxic / (toxic * per_toxic + clean * per_clean)
+    rows = texts.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(JAVA_WORD)))
+                        .alias("words"))
     counts = F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")
     words = cut_lineage(rows.select("toxic", F.explode("words").alias("term")).groupBy("term").agg(*counts))
     # Only beginnings of several words of toxic documents can be stems; these are counted by document.
@@ -196,47 +200,77 @@ def learn_lexicon(docs: DataFrame, sample: DataFrame, most_terms: int = 20_000
              .groupBy("term").agg(*counts))
     bar = log2(max(2, words.count())) - 2
     share = F.col("t") / (F.col("t") + F.col("c"))
-    surprise = (F.col("t") * F.log2(share / prior)
-                + F.when(F.col("c") > 0, F.col("c") * F.log2((1 - share) / (1 - prior))).otherwise(0.0))
+    stands_toxic, stands_clean = F.col("t") * per_toxic, F.col("c") * per_clean
+    true_share = stands_toxic / (stands_toxic + stands_clean)
+    surprise = (F.when(F.col("t") > 0, F.col("t") * F.log2(share / drawn)).otherwise(0.0)
+                + F.when(F.col("c") > 0, F.col("c") * F.log2((1 - share) / (1 - drawn))).otherwise(0.0))
+    # Smoothed by two texts of the usual mix, each standing for as many documents as a sampled one does.
+    usual = 2 * (toxic * per_toxic + clean * per_clean) / (toxic + clean)
+    weight = (stands_toxic + usual * prior) / (stands_toxic + stands_clean + usual)
     found = (words.withColumn("stem", F.lit(False)).union(stems.withColumn("stem", F.lit(True)))
-             .where((share > 0.5) & (surprise >= bar))
-             .select("term", "stem", ((F.col("t") + 2 * prior) / (F.col("t") + F.col("c") + 2)).alias("weight"),
-                     surprise.alias("surprise"))
+             .where((share > drawn) & (true_share > 0.5) & (surprise >= bar))
+             .select("term", "stem", weight.alias("weight"), surprise.alias("surprise"))
              .orderBy(F.desc("surprise"), "term", "stem").limit(most_terms).collect())
     # A stem stands for longer stems and lends its weight to its words, which stay: only they are found when misspelt.
     starts = {r.term: r.weight for r in found if r.stem}
     cover = lambda term, below: next((starts[term[:n]] for n in range(4, below) if term[:n] in starts), None)
     terms = {r.term + "*": (r.weight, True) for r in found if r.stem and cover(r.term, len(r.term)) is None}
     terms |= {r.term: (cover(r.term, min(7, len(r.term) + 1)) or r.weight, False) for r in found if not r.stem}
-    harmless = words.where((F.col("c") > 0) & (share < 0.5)).where(_misspelt(terms)("term"))
+    harmless = words.where((F.col("c") > 0) & (true_share < 0.5)).where(_misspelt(terms)("term"))
     return terms, frozenset(r.term for r in harmless.select("term").collect())
 
 
-def calibration(scored: DataFrame, steps: int = 25) -> tuple[float, float]:
-    """Slope and intercept that turn the evidence of (evidence, toxic) rows into a probability."""
-    rows = np.array([(r.evidence, r.toxic) for r in scored.collect()], float).reshape(-1, 2)
-    design, label, fit = np.column_stack([rows[:, 0], np.ones(len(rows))]), rows[:, 1], np.array([1.0, -2.0])
-    for _ in range(steps if len(rows) else 0):  # Newton's method with a weak pull towards the start
-        chance = 1 / (1 + np.exp(-design @ fit))
-        slope = design.T @ (chance - label) + 0.1 * (fit - (1, -2))
-        fit = fit - np.linalg.solve((design * (chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+def calibration(rows: list[tuple[float, int, float]], most_steps: int = 100) -> tuple[float, float]:
+    """Slope and intercept that turn the evidence of (evidence, toxic, weight) rows into a probability.
+
+    Logistic regression with a weak pull towards (1, -2). Each Newton step is
+    halved until it lowers the loss, so the fit cannot run away.
+    """
+    data, start = np.array(rows, float).reshape(-1, 3), np.array([1.0, -2.0])
+    design, label = np.column_stack([data[:, 0], np.ones(len(data))]), data[:, 1]
+    weight = data[:, 2] / max(data[:, 2].mean(), 1e-12) if len(data) else data[:, 2]
+
+    def loss(fit):
+        odds = design @ fit
+        return weight @ (np.logaddexp(0, odds) - label * odds) + 0.05 * ((fit - start) ** 2).sum()
+
+    fit = start
+    for _ in range(most_steps):
+        chance = 1 / (1 + np.exp(-np.clip(design @ fit, -500, 500)))
+        slope = design.T @ (weight * (chance - label)) + 0.1 * (fit - start)
+        step = np.linalg.solve((design * (weight * chance * (1 - chance))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+        while np.abs(step).max() > 1e-9 and loss(fit - step) > loss(fit):
+            step = step / 2
+        fit = fit - step
+        if np.abs(step).max() <= 1e-9:
+            break
     return max(0.1, float(fit[0])), float(fit[1])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, column: str = "score") -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, column: str = "score",
+                   per_class: int = PER_CLASS) -> DataFrame:
     """``docs`` with the toxicity of each whole text in ``column``, from 0 to 1.
 
-    The lexicon is learned from a bounded sample of ``labelled`` (doc_id, text)
-    and ``labels`` (doc_id, toxic), and so is the probability that goes with the
-    hits of a text. Texts without a hit, null and empty ones included, share the
-    lowest score. A column of that name is replaced; other columns stay.
+    The lexicon is learned from up to ``per_class`` documents of each class in
+    ``labelled`` (doc_id, text) and ``labels`` (doc_id, toxic), and so is the
+    probability that goes with the hits of a text. Equal texts of a class count
+    once, and each class is weighed by its true size. Texts without a hit, null
+    and empty ones included, share the lowest score, and equal texts have equal
+    scores; without labels of both classes all texts do. Text without spaces
+    is one word. A column of that name is replaced; other columns stay.
     """
-    sample = cut_lineage(sample_ids(labels, "doc_id", "toxic", PER_CLASS))
-    terms, harmless = learn_lexicon(labelled, sample)
+    classes = labels.where(F.col("toxic").isin(0, 1))
+    sizes = {r.toxic: r["count"] for r in classes.groupBy("toxic").count().collect()}
+    sample = cut_lineage(sample_ids(classes, "doc_id", "toxic", per_class))
+    texts = cut_lineage(labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                        .select("text", "toxic").distinct())
+    drawn = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    stands = {c: sizes.get(c, 0) / max(1, drawn.get(c, 0)) for c in (0, 1)}
+    terms, harmless = learn_lexicon(texts, stands[1], stands[0])
     scorer = _scorer(terms, harmless)
     evidence = -F.log(1.0 - F.least(scorer("text"), F.lit(1 - 1e-6)))
-    slope, start = calibration(labelled.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                               .select(evidence.alias("evidence"), "toxic")) if terms else (1.0, -2.0)
+    scored = texts.select(evidence.alias("evidence"), "toxic").collect() if terms else []
+    slope, start = calibration([(r.evidence, r.toxic, stands[r.toxic]) for r in scored])
     return docs.withColumn(column, 1 / (1 + F.exp(-(slope * evidence + start))))
 
 
