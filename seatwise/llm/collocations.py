@@ -225,6 +225,7 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
     counts, the earliest cut of equal ones. Phrases that always stand inside the
     same longer phrase are left out. Products may have up to 38 digits.
     """
+    # One row per language, so it fits every task however large the corpus is.
     totals = phrases.where("words = 0").select("lang", F.col("count").alias("n"))
     part = phrases.where("words > 0").select("lang", F.col("phrase").alias("part"), F.col("count").alias("seen"))
     parts = F.split("phrase", " ")
@@ -235,7 +236,7 @@ def score_phrases(phrases: DataFrame) -> DataFrame:
             .withColumn("right", joined(F.col("k") + 1, F.col("words") - F.col("k")))
             .join(part.select("lang", F.col("part").alias("left"), F.col("seen").alias("l")), ["lang", "left"])
             .join(part.select("lang", F.col("part").alias("right"), F.col("seen").alias("r")), ["lang", "right"])
-            .join(totals, "lang"))
+            .join(F.broadcast(totals), "lang"))
     exact = "cast({} as decimal(19, 0))".format
     score = F.expr(f"(1000 * ({exact('a')} * {exact('n')})) div ({exact('l')} * {exact('r')})")
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
