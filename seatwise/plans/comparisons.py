@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatwise.operators import allocation as al
 from seatwise.operators import comparisons as cp
 from seatwise.operators import reports as rp
+from seatwise.operators import voter_flow as flow
 from seatwise.operators.results import current_counts, precinct_results
 from seatwise.plans.ingest import ingest_result_pages, page_to_mandates
 from seatwise.plans.seats import vote_table
@@ -37,6 +38,12 @@ def election_swing(spark: SparkSession, base: str) -> DataFrame:
     return cp.election_swing(parties, contests, tables.read_table(spark, base, "contest_districts"))
 
 
+def voter_flow(spark: SparkSession, base: str) -> DataFrame:
+    """How each party's voters moved between the parties from one election to the next."""
+    return flow.voter_flow(al.party_totals(vote_table(spark, base)), tables.contests(spark, base),
+                           tables.read_table(spark, base, "contest_districts"))
+
+
 def candidate_finder(spark: SparkSession, base: str) -> DataFrame:
     """Candidates named like 'an' with votes from 1... who win a list seat under the list-first rule."""
     return cp.find_candidates(page_to_mandates(spark, base),

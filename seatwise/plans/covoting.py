@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import covoting as cv
+from seatwise.operators import voter_types as vt
 from seatwise.session import run_dir
 from seatwise.sources import tables
 
@@ -96,3 +97,8 @@ def ballot_pattern_counts(spark: SparkSession, base: str) -> DataFrame:
 def party_loyalty(spark: SparkSession, base: str) -> DataFrame:
     """Per contest and party: voters, those giving it all their valid votes, mean votes given."""
     return cv.party_loyalty(validated_ballots(spark, base))
+
+
+def voter_types(spark: SparkSession, base: str) -> DataFrame:
+    """Each contest's voters in five types by how they spread their votes over the parties."""
+    return vt.voter_types(voter_party_matrix(spark, base), cv.contest_parties(tables.candidates(spark, base)))
