@@ -23,7 +23,7 @@ from seatwise.session import cut_lineage, run_dir
 from seatwise.sources import html, tables
 from seatwise.sources import results_csv as csv
 from seatwise.sources import store as st
-from seatwise.sources import workbooks as wb
+from seatwise.sources.workbook_sink import write_workbooks
 
 MANDATE_EXPORT_COLUMNS = ("contest_id", "party", "list_position", "candidate", "votes", "vote_rank",
                           "list_seats", "person_seats", "person_first", "list_first", "list_only",
@@ -131,7 +131,7 @@ def write_mandates_workbooks(spark: SparkSession, base: str, out: str | None = N
     out = out or run_dir(spark, "write_mandates_workbooks")
     mandates = cut_lineage(al.candidate_mandates(results(tables.precinct_reports(spark, base)),
                                                  tables.contests(spark, base)))
-    report = wb.write_workbooks(mandates, f"{out}/workbooks")
+    report = write_workbooks(mandates, f"{out}/workbooks")
     report.write.mode("errorifexists").parquet(f"{out}/report")
     stored = spark.read.parquet(f"{out}/report")
     stored.filter(F.col("status") != "written").write.mode("errorifexists").parquet(f"{out}/rejected")

@@ -11,9 +11,7 @@ table.
 from __future__ import annotations
 
 import io
-import os
 import re
-import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
@@ -22,7 +20,6 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Largest number of rows (header included) a worksheet can hold.
 MAX_SHEET_ROWS = 1_048_576
@@ -183,59 +180,11 @@ def decode_workbook(content: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _local_path(path: str) -> str:
-    """The mounted folder that ``path`` names; other file systems cannot be written from Python tasks."""
-    scheme, colon, rest = path.partition(":")
-    if colon and "/" not in scheme:
-        if scheme != "file":
-            raise ValueError(f"workbooks can be written to a mounted folder only, not to {path}")
-        path = re.sub("^//(?=/)", "", rest)
-    return path
-
-
 def workbook_name(key: str) -> str:
     """File name of a contest's workbook: the key, percent-encoded, plus '.xlsx'."""
     return quote(key, safe="") + ".xlsx"
 
 
-def write_workbooks(df: DataFrame, out_dir: str, key: str = "contest_id") -> DataFrame:
-    """Write one workbook per value of ``key`` into ``out_dir``, in parallel.
-
-    Groups above the worksheet row limit are rejected before any rows are
-    gathered: they are counted first with a partial aggregation.  Returns
-    (key, rows_written, status) per group, status 'written' or 'too_many_rows'.
-    ``out_dir`` must be a folder every executor can write (a shared mount).
-    """
-    columns = list(df.columns)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    fits = counts.filter(F.col("rows") < MAX_SHEET_ROWS).select(key)
-    rejected = counts.filter(F.col("rows") >= MAX_SHEET_ROWS).select(
-        key, F.lit(0).cast("long").alias("rows_written"), F.lit("too_many_rows").alias("status"))
-    target = _local_path(out_dir)
-
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        name = str(pdf[key].iloc[0])
-        order = [c for c in ("party", "list_position") if c in pdf.columns]
-        if order:
-            pdf = pdf.sort_values(order, kind="stable")
-        records = [[None if (v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v))) else
-                    (v.item() if hasattr(v, "item") else v) for v in row]
-                   for row in pdf[columns].itertuples(index=False, name=None)]
-        data = encode_workbook(columns, records, sheet=sheet_name(name))
-        os.makedirs(target, exist_ok=True)
-        final = os.path.join(target, workbook_name(name))
-        # A per-attempt name: a retried or speculative attempt never shares a half-written file.
-        tmp = f"{final}.{uuid.uuid4().hex}.part"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, final)
-        return pd.DataFrame({key: [name], "rows_written": [len(records)], "status": ["written"]})
-
-    written = (df.join(fits, key, "left_semi").groupBy(key)
-               .applyInPandas(write_group, f"{key} string, rows_written long, status string"))
-    return written.unionByName(rejected)
-
-
 def _decode_files(batches: Iterator[pd.DataFrame], columns: Sequence[str],
                   aliases: dict[str, str]) -> Iterator[pd.DataFrame]:
     for batch in batches:

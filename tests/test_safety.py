@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import io
-import os
 import zipfile
 
 import pytest
+from pyarrow import fs
 
 from seatwise.operators import reports
 from seatwise.plans import ingest, seats
 from seatwise.sources import results_csv, tables, workbooks
+from seatwise.sources.workbook_sink import workbook_format, write_workbooks
 
 CONTEST = "contest_id string, election_id string, total_seats int, threshold double, seat_method string, first_divisor double"
 
@@ -54,14 +55,39 @@ def test_csv_keeps_text_exactly(spark, tmp_path):
 def test_workbooks_hold_valid_names_and_any_text(spark, tmp_path):
     texts = ["bell \x07", "_x0041_", "ret\rurn", "plain"]
     df = spark.createDataFrame([("lt2023/x", t) for t in texts], "contest_id string, note string")
-    workbooks.write_workbooks(df, f"file:{tmp_path}").collect()
+    write_workbooks(df, f"file:{tmp_path}").collect()
     [path] = tmp_path.glob("*.xlsx")
     with zipfile.ZipFile(io.BytesIO(path.read_bytes())) as book:
         assert b'name="lt2023-x"' in book.read("xl/workbook.xml")
     assert [r[1] for r in workbooks.decode_workbook(path.read_bytes())[1:]] == texts
-    with pytest.raises(ValueError, match="mounted folder"):
-        workbooks.write_workbooks(df, "hdfs://namenode/shared")
-    assert not os.path.exists("hdfs:")
+
+
+def vault(root):
+    """Opens addresses like vault://exports, which no local path can reach, in a folder below ``root``."""
+    def opened(path):
+        assert path.startswith("vault://")
+        return fs.SubTreeFileSystem(str(root), fs.LocalFileSystem()), path.removeprefix("vault://")
+    return opened
+
+
+def test_workbooks_on_another_file_system(spark, tmp_path):
+    df = spark.range(600).selectExpr("concat('c/', id % 7) AS contest_id", "'P' AS party", "int(id) AS list_position")
+    for _ in range(2):    # a second export replaces the first
+        report = write_workbooks(df, "vault://exports", opened=vault(tmp_path)).collect()
+    assert {(r.rows_written, r.status) for r in report} == {(85, "written"), (86, "written")} and len(report) == 7
+    assert sorted(p.name for p in (tmp_path / "exports").iterdir()) == [f"c%2F{i}.xlsx" for i in range(7)]
+    rows = workbooks.decode_workbook((tmp_path / "exports" / "c%2F3.xlsx").read_bytes())
+    assert rows == [["contest_id", "party", "list_position"], *(["c/3", "P", str(i)] for i in range(3, 600, 7))]
+
+
+def test_a_failed_export_leaves_no_workbook(spark, tmp_path):
+    df = spark.range(600).selectExpr("concat('c/', id % 7) AS contest_id",
+                                     "if(id = 599, raise_error('made to fail'), int(id)) AS list_position")
+    broken = df.repartition(4).sortWithinPartitions("contest_id")
+    spark.dataSource.register(workbook_format(vault(tmp_path)))
+    with pytest.raises(Exception, match="made to fail|abort"):
+        broken.write.format("workbooks").option("key", "contest_id").mode("append").save("vault://exports")
+    assert not [p for p in tmp_path.rglob("*") if p.is_file()]
 
 
 def test_a_rerun_of_the_ingest_writes_nothing(spark, small_dir, tmp_path):
