@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 import types
 
@@ -11,8 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from seatwise.session import cut_lineage
 from seatwise.sources.tables import read_table
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents stored below ``base``."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
-from seatwise.llm.common import LETTER, documents, fold, kept_by_worker, sample_ids
+from seatwise.llm.common import documents, fold, free_name, kept_by_worker, sample_ids
 
 HIDDEN = 16
 SEGMENT = 48        # longer words are read in segments of so many bytes
@@ -186,7 +186,7 @@ def _predictor(net: dict, languages: list[str]):
         for texts in batches:
             names, scores = [], []
             for start in range(0, len(texts), 500):
-                parts = [t.lower().split() if t and languages and LETTER.search(t) else None
+                parts = [t.lower().split() if t and languages and any(map(str.isalpha, t)) else None
                          for t in texts.slice(start, 500).to_pylist()]
                 known.learn(net, parts)
                 for words in parts:
@@ -210,7 +210,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     The network learns from ``labelled`` (doc_id, text, lang): an excerpt of
     ``words_each`` words from each of at most ``per_language`` documents per
     language. Every document of ``docs`` is read whole. Texts that are null, empty or hold no letter
-    get ``und`` and 0, and so does every text if nothing is labelled. Columns of
+    get ``und`` and 0, and so does every text if nothing is labelled. Of equally
+    likely languages the first in the alphabet is taken. Columns of
     ``docs`` named ``lang_pred`` or ``score`` are replaced; others stay.
     """
     chosen = F.broadcast(sample_ids(labelled, "doc_id", "lang", per_language))
@@ -223,8 +224,9 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
             .orderBy("doc_id", "lang").collect())
     languages = sorted({r.lang for r in rows})
     net = fit_network([r.excerpt for r in rows], [languages.index(r.lang) for r in rows], len(languages), steps)
-    return docs.withColumn("_language", _predictor(net, languages)("text")).withColumns(
-        {"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
+    found = free_name(docs, "_language")
+    return docs.withColumn(found, _predictor(net, languages)("text")).withColumns(
+        {"lang_pred": F.col(found)["lang_pred"], "score": F.col(found)["score"]}).drop(found)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

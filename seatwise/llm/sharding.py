@@ -89,6 +89,34 @@ def least_capacity(sizes: list[int], shards: int) -> tuple[int, list[int]]:
     return high, placed
 
 
+def even_shards(sizes: list[int], shards: int) -> list[int]:
+    """The shard of each item, none empty while there are enough items and their sizes as even as best fit makes them.
+
+    An item above a fair share of what is left gets a shard of its own, so it
+    does not raise the capacity of the others. If few large items then need fewer shards,
+    the fullest shards are halved into the empty ones.
+    """
+    order, alone, left = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)), 0, sum(sizes)
+    while alone < min(shards - 1, len(order)) and sizes[order[alone]] * (shards - alone) > left:
+        left, alone = left - sizes[order[alone]], alone + 1
+    placed = dict(zip(order, range(alone)))
+    _, rest = least_capacity([sizes[i] for i in order[alone:]], shards - alone)
+    placed |= {i: alone + shard for i, shard in zip(order[alone:], rest)}
+    held = {}
+    for i in order:
+        held.setdefault(placed[i], []).append(i)
+    for empty in range(alone + max(rest, default=-1) + 1, shards):
+        parted = [shard for shard, items in held.items() if len(items) > 1]
+        if not parted:
+            break
+        fullest, halves = max(parted, key=lambda shard: sum(sizes[i] for i in held[shard])), ([], [])
+        for i in held[fullest]:
+            min(halves, key=lambda half: sum(sizes[j] for j in half)).append(i)
+        held[fullest], held[empty] = halves
+        placed |= dict.fromkeys(halves[1], empty)
+    return [placed[i] for i in range(len(sizes))]
+
+
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """One row (key, size, text_crc32, shard, slot) per document, shards holding near-equal bytes.
 
@@ -114,7 +142,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
         F.xxhash64("same", "text_crc32", F.pmod(F.xxhash64("key"), F.col("parts"))))
     rows = rows.join(F.broadcast(large), same_group, "left").select("key", "size", "text_crc32", item.alias("item"))
     items = rows.groupBy("item").agg(F.sum("size").alias("size")).orderBy("item").collect()
-    _, placed = least_capacity([i["size"] for i in items], shards)
+    placed = even_shards([i["size"] for i in items], shards)
     homes = rows.sparkSession.createDataFrame([(i["item"], s) for i, s in zip(items, placed)], "item long, shard int")
     rows = cut_lineage(rows.join(F.broadcast(homes), "item").drop("item"))
     return number_slots(rows, -(-total[1] // (shards * SLOT_ROWS)) or 1)

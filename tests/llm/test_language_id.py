@@ -1,4 +1,7 @@
+import os
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from seatwise.llm import language_id as own
 from tests.llm.conftest import ENGLISH, GERMAN, sentence, table
@@ -22,10 +25,19 @@ def test_gradients_match_differences():
 def test_held_out_texts_are_recognised(spark):
     labelled = (table(spark, [sentence(ENGLISH, i) for i in range(40)])
                 .union(table(spark, [sentence(GERMAN, i) for i in range(40)], 100).replace("en", "de", subset=["lang"])))
-    new = table(spark, [sentence(ENGLISH, 900), sentence(GERMAN, 901), "?! 12", None, ""])
+    new = table(spark, [sentence(ENGLISH, 900), sentence(GERMAN, 901), "?! 12² ½ ①", None, ""]).withColumn(
+        "_language", F.lit("stays"))
     found = own.identify_languages(new, labelled, steps=300).orderBy("doc_id").collect()
     assert [r.lang_pred for r in found] == ["en", "de", "und", "und", "und"]
-    assert found[0].score > 0.6 and found[2].score == 0 and found[0].component_id == "y"
+    assert found[0].score > 0.6 and found[2].score == 0 and found[0]["_language"] == "stays"
+
+
+def test_held_out_documents_are_recognised(spark, data_root):
+    found = own.document_languages(spark, os.path.join(data_root, "sf0.1"))
+    assert found.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).where("lang is not null")
+    right = found.where("held_out").join(docs, "doc_id").agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()
+    assert right[0] > 0.98
 
 
 def test_odd_rows(spark, odd_documents, no_documents):
