@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from seatwise.llm import decontamination, language_id, line_dedup, packing, simhash
-from seatwise.llm.common import documents
+from seatwise.llm.common import documents, free_name
 from seatwise.session import run_dir
 from seatwise.sources.tables import read_table
 
@@ -21,9 +21,10 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop texts in no recognisable language: null, without a letter, or below 0.4 for every language."""
-    named = language_id.identify_languages(docs.withColumn("_kept", F.struct(*docs.columns)), docs)
+    kept = free_name(docs, "_kept")
+    named = language_id.identify_languages(docs.withColumn(kept, F.struct(*docs.columns)), docs)
     return named.where((F.col("lang_pred") != language_id.UNDETERMINED)
-                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_kept.*")
+                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(f"{kept}.*")
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
