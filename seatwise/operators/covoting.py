@@ -341,3 +341,39 @@ def party_loyalty(validated: DataFrame) -> DataFrame:
                    F.avg("votes").alias("mean_votes")))
     return counts.withColumn("loyal_share", _ratio(F.col("loyal"), F.col("voters"))).select(
         *LOYALTY_COLUMNS)
+
+
+def ballot_texts(validated: DataFrame, fewest: int = 10) -> DataFrame:
+    """How many voters of each contest spread their votes alike: (contest_id, pattern, voters).
+
+    A pattern names the parties with their votes, such as ``A=3; B=2``; it is
+    empty for ballots without a valid vote. Patterns of under ``fewest``
+    voters are counted together, with a NULL pattern, so no row tells of a
+    single ballot. Over-voted ballots are left out.
+    """
+    chosen = F.when(F.col("status") == "valid", strip_whitespace("party")).alias("party")
+    given = (validated.filter(F.col("status") != "overvote").select("contest_id", "voter_id", chosen)
+             .groupBy("contest_id", "voter_id", "party").agg(F.count(F.lit(1)).alias("votes")))
+    parties = F.array_sort(F.collect_list(F.when(F.col("party").isNotNull(), F.struct("party", "votes"))))
+    text = F.array_join(F.transform("parties", lambda p: F.concat_ws("=", p["party"], p["votes"])), "; ")
+    shared = (given.groupBy("contest_id", "voter_id").agg(parties.alias("parties"))
+              .groupBy("contest_id", text.alias("pattern")).agg(F.count(F.lit(1)).alias("held")))
+    return (shared.groupBy("contest_id", F.when(F.col("held") >= fewest, F.col("pattern")).alias("pattern"))
+            .agg(F.sum("held").alias("voters")))
+
+
+SHARED_VOTE = 60    # one vote in parts that up to five tied parties can share evenly
+
+
+def single_votes(matrix: DataFrame) -> DataFrame:
+    """Votes per contest and party, and what they would be if every voter had one vote.
+
+    The one vote goes to the party that got most of the voter's votes; parties
+    tied for most share it. ``single`` counts sixtieths of a vote, so shares add up exactly.
+    """
+    voter = Window.partitionBy("contest_id", "voter_id")
+    most = F.col("votes") == F.max("votes").over(voter)
+    tied = matrix.withColumn("most", most).withColumn("tied", F.count_if("most").over(voter))
+    return tied.groupBy("contest_id", "party").agg(
+        F.sum("votes").alias("votes"),
+        F.sum(F.when(F.col("most"), F.lit(SHARED_VOTE) / F.col("tied")).otherwise(0).cast("long")).alias("single"))

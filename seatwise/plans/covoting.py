@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatwise.operators import allocation as al
 from seatwise.operators import covoting as cv
 from seatwise.operators import voter_types as vt
-from seatwise.session import run_dir
+from seatwise.session import cut_lineage, run_dir
 from seatwise.sources import tables
+from seatwise.sources.results_csv import read_csv, write_csv
 
 
 def validated_ballots(spark: SparkSession, base: str) -> DataFrame:
@@ -102,3 +104,23 @@ def party_loyalty(spark: SparkSession, base: str) -> DataFrame:
 def voter_types(spark: SparkSession, base: str) -> DataFrame:
     """Each contest's voters in five types by how they spread their votes over the parties."""
     return vt.voter_types(voter_party_matrix(spark, base), cv.contest_parties(tables.candidates(spark, base)))
+
+
+def shareable_ballots(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Vote patterns that at least ten voters of a contest share, written as headed CSV files and read back."""
+    out = out or run_dir(spark, "shareable_ballots")
+    patterns = cv.ballot_texts(validated_ballots(spark, base))
+    write_csv(patterns, out)
+    return read_csv(spark, out, patterns.schema)
+
+
+def single_vote_model(spark: SparkSession, base: str) -> DataFrame:
+    """The seats parties would win if every voter had one vote, next to those of their votes on the same ballots."""
+    contests, key = tables.contests(spark, base), ["contest_id", "party"]
+    votes = cut_lineage(cv.single_votes(voter_party_matrix(spark, base)).join(contests, "contest_id", "left_semi"))
+    seats = al.party_seats(votes.select(*key, "votes"), contests).select(*key, "seats")
+    single = al.party_seats(votes.select(*key, F.col("single").alias("votes")), contests).select(
+        *key, F.col("seats").alias("single_seats"))
+    return votes.join(seats, key, "left").join(single, key, "left").select(
+        *key, "votes", (F.col("single") / cv.SHARED_VOTE).alias("single_votes"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("seats", "single_seats")))

@@ -1,6 +1,8 @@
 """Voter flows and voter types, on tables small enough to check by other means."""
 
 import itertools
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -121,3 +123,52 @@ def test_types_are_as_good_as_ten_random_starts(spark, small_dir, monkeypatch, p
     monkeypatch.setattr(vt, "SEED_POINTS", 5_000 if part > 50 else 40)
     found = types_of(covoting.voter_types(spark, small_dir))
     check_types(spark, small_dir, covoting.voter_party_matrix(spark, small_dir), found)
+
+
+def votes_by_voter(spark, base):
+    """{contest: {voter: {party: votes}}} of the voters that count, those with blank ballots included."""
+    held = {}
+    for r in covoting.validated_ballots(spark, base).where("status <> 'overvote'").collect():
+        given = held.setdefault(r.contest_id, {}).setdefault(r.voter_id, {})
+        if r.status == "valid":
+            given[r.party.strip()] = given.get(r.party.strip(), 0) + 1
+    return held
+
+
+def test_shared_patterns_equal_counting_ballots(spark, small_dir):
+    want = {}
+    for contest, voters in votes_by_voter(spark, small_dir).items():
+        texts = Counter("; ".join(f"{p}={n}" for p, n in sorted(v.items())) for v in voters.values())
+        for text, n in texts.items():
+            key = contest, text if n >= 10 else None
+            want[key] = want.get(key, 0) + n
+    found = covoting.shareable_ballots(spark, small_dir)
+    assert found.columns == ["contest_id", "pattern", "voters"]
+    assert {(r.contest_id, r.pattern): r.voters for r in found.collect()} == want
+    assert any(text for _, text in want) and None in {text for _, text in want}
+
+
+def test_patterns_of_few_voters_are_hidden(spark):
+    """Made-up ballots: twelve blank ones, ten for A, and nine that would tell of their voters."""
+    rows = ([("C", i, None, "blank") for i in range(12)] + [("C", 100 + i, " A", "valid") for i in range(10)]
+            + [("C", 200 + i, "B", "valid") for i in range(9)] + [("C", 300, "B", "overvote")])
+    votes = spark.createDataFrame(rows, "contest_id string, voter_id long, party string, status string")
+    assert {(r.pattern, r.voters) for r in covoting.cv.ballot_texts(votes).collect()} == {("", 12), ("A=1", 10), (None, 9)}
+
+
+def test_single_votes_equal_sharing_fractions(spark, small_dir):
+    want = {}
+    for contest, voters in votes_by_voter(spark, small_dir).items():
+        for given in voters.values():
+            first = [p for p, n in given.items() if n == max(given.values())]
+            for party, n in given.items():
+                sums = want.setdefault((contest, party), [0, Fraction(0)])
+                sums[0] += n
+                sums[1] += Fraction(party in first, len(first))
+    rows = covoting.single_vote_model(spark, small_dir).collect()
+    assert {(r.contest_id, r.party): [r.votes, r.single_votes] for r in rows} == {
+        k: [n, float(single)] for k, (n, single) in want.items()}
+    seats = {r.contest_id: r.total_seats for r in comparisons.tables.contests(spark, small_dir).collect()}
+    for contest in {r.contest_id for r in rows}:
+        held = [r for r in rows if r.contest_id == contest]
+        assert sum(r.seats for r in held) == sum(r.single_seats for r in held) == seats[contest]

@@ -85,6 +85,24 @@ def test_upsert_is_order_and_repeat_independent(spark):
     assert a == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_a_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    """The second delivery stops after its data are written, before its version is; merging it again completes it."""
+    schema = spark.createDataFrame([], REPORT_SCHEMA).schema
+    frames = [cc.reports_as_delivered(spark.createDataFrame(d, REPORT_SCHEMA)) for d in DELIVERIES]
+    rows = lambda: sorted(map(tuple, cc.read_current(spark, str(tmp_path), schema).collect()), key=str)
+    cc.upsert(frames[0], str(tmp_path))
+    before = rows()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            cc.upsert(frames[1], str(tmp_path))
+    (tmp_path / "versions" / "000000009-part").mkdir()    # a version whose write never ended
+    assert rows() == before
+    cc.upsert(frames[1], str(tmp_path))
+    both = spark.createDataFrame(DELIVERIES[0] + DELIVERIES[1], REPORT_SCHEMA)
+    assert rows() == sorted(map(tuple, current_counts(both).select(*cc.PUBLIC_COLUMNS).collect()), key=str)
+
+
 def test_covoting_stream_equals_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="cov-")
     ballots = tables.ballots(spark, small_dir)
@@ -133,11 +151,11 @@ def test_upsert_leaves_untouched_buckets_and_writes_few_files(spark, tmp_path):
     rows = [(i, f"C{i % 3}", f"p{i}", "A", 0, i, 1, _t(0), _t(1)) for i in range(300)]
     first = cc.reports_as_delivered(spark.createDataFrame(rows, REPORT_SCHEMA).repartition(8))
     cc.upsert(first, str(tmp_path))
-    files = lambda: {str(p) for p in tmp_path.rglob("*.parquet")}
+    files = lambda: {str(p) for p in (tmp_path / "data").rglob("*.parquet")}
     before = files()
-    assert len(before) <= 3 * cc.BUCKETS
+    assert len(before) <= cc.BUCKETS
     cc.upsert(first.where("precinct_id = 'p5'").withColumn("revision", F.lit(2)), str(tmp_path))
-    assert len(before - files()) == 1 and len(files()) == len(before)
+    assert before < files() and len(files() - before) == 1
 
 
 def test_delivery_audit_of_example_deliveries(spark):
