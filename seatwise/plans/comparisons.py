@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import allocation as al
+from seatwise.operators import careers
 from seatwise.operators import comparisons as cp
 from seatwise.operators import reports as rp
 from seatwise.operators import voter_flow as flow
@@ -44,6 +45,13 @@ def voter_flow(spark: SparkSession, base: str) -> DataFrame:
                            tables.read_table(spark, base, "contest_districts"))
 
 
+def candidate_careers(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates who stand again in their district, and whether they kept, won or lost a seat."""
+    contests = tables.contests(spark, base)
+    return careers.candidate_careers(tables.candidates(spark, base), al.candidate_mandates(vote_table(spark, base), contests),
+                                     contests, tables.read_table(spark, base, "contest_districts"))
+
+
 def candidate_finder(spark: SparkSession, base: str) -> DataFrame:
     """Candidates named like 'an' with votes from 1... who win a list seat under the list-first rule."""
     return cp.find_candidates(page_to_mandates(spark, base),
