@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatwise.operators import allocation as al
+from seatwise.operators import biproportional as bp
 from seatwise.operators import careers
 from seatwise.operators import comparisons as cp
+from seatwise.operators import recount_sample as rs
 from seatwise.operators import reports as rp
+from seatwise.operators import seat_uncertainty as su
 from seatwise.operators import voter_flow as flow
 from seatwise.operators.results import current_counts, precinct_results
 from seatwise.plans.ingest import ingest_result_pages, page_to_mandates
@@ -92,3 +95,23 @@ def recount_to_mandates(spark: SparkSession, base: str, out: str | None = None)
     before, after = (al.candidate_mandates(votes.select(*line, F.col(c).alias("votes")), contests)
                      for c in ("votes_before", "votes_after"))
     return cp.recount_changes(before, after)
+
+
+def recount_sample(spark: SparkSession, base: str) -> DataFrame:
+    """How many randomly drawn recount ballots confirm each margin behind a contest's party seats."""
+    return rs.recount_sample(tables.read_table(spark, base, "recount_ballots"), vote_table(spark, base),
+                             tables.contests(spark, base))
+
+
+def seat_uncertainty(spark: SparkSession, base: str) -> DataFrame:
+    """How firmly each party holds its seats if the contest's precincts are drawn anew."""
+    current = cut_lineage(current_counts(tables.precinct_reports(spark, base)))
+    votes = F.sum(F.coalesce("votes", F.lit(0))).cast("long").alias("votes")
+    return su.seat_uncertainty(current.groupBy("contest_id", "precinct_id", "party").agg(votes),
+                               current.groupBy("contest_id", "party", "list_position").agg(votes),
+                               tables.contests(spark, base))
+
+
+def biproportional_seats(spark: SparkSession, base: str) -> DataFrame:
+    """An election's seats, such that every contest fills its own and every party gets its total."""
+    return bp.biproportional_seats(vote_table(spark, base), tables.contests(spark, base))
