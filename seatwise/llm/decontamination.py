@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, StringType
 
 from seatwise.llm.common import documents, free_name
 from seatwise.session import cut_lineage
@@ -31,6 +33,11 @@ ROWS = 4096             # passages handled at once
 MATCH = "array<struct<item_id: long, start: long, cosine: double, in_order: double>>"
 
 
+@arrow_udf(ArrayType(StringType()))
+def _words(texts: pa.Array) -> pa.Array:
+    return pa.array([sorted(set(WORD.findall(text.as_py().lower()))) for text in texts], pa.list_(pa.string()))
+
+
 def _encoder(number: dict[str, int], kind: str):
     """Each word's number, 0 for words outside the benchmark, padded with 0 to whole passages."""
     @arrow_udf("binary")
@@ -199,28 +206,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", cosin
     ``start`` is the word at which the stretch searched begins, ``in_order`` the
     share of the item's words that the stretch repeats in their order.
     ``benchmark`` has item_id and text; items without a word are never found, nor
-    is anything in null or empty texts. Items are taken in blocks of about 20,000, so
-    that what the tasks hold in memory is bounded. Other columns are not read.
+    is anything in null or empty texts. Word weights and the latent space are those of the whole
+    benchmark. Its items are then searched for in blocks of about 20,000, so that the tasks hold
+    no more of them at once; results do not depend on the blocks. Other columns are not read.
     """
     items = cut_lineage(benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct())
-    blocks = -(-items.count() // BLOCK_ITEMS) or 1
-    parts = [_find(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-                   .orderBy("item_id", "text").collect(), key, cosine, in_order) for b in range(blocks)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return found
-
-
-def _find(docs: DataFrame, rows: list, key: str, cosine: float, in_order: float) -> DataFrame:
-    split = [WORD.findall(r.text.lower()) for r in rows]
-    number = {w: i + 1 for i, w in enumerate(sorted(set().union(*split)))}
+    known = sorted(r[0] for r in items.select(F.explode(_words("text"))).distinct().collect())
+    number = {w: i + 1 for i, w in enumerate(known)}
     kind = "<u2" if len(number) < 2**16 else "<u4"
     texts = cut_lineage(docs.select(F.col(key).alias("key"), _encoder(number, kind)("text").alias("ids")))
     counts, passages = passage_counts(texts, len(number), kind)
     weight = np.log((1 + passages) / (1 + counts)) + 0.1
     weight[0] = 0
-    known = [(r.item_id, np.array([number[w] for w in words])) for r, words in zip(rows, split) if words]
+    latent = latent_words(texts, weight, kind)
+    blocks = -(-items.count() // BLOCK_ITEMS) or 1
+    parts = []
+    for b in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).orderBy("item_id", "text").collect()
+        match = _matcher(_block(rows, number, weight, latent, cosine, in_order), kind)
+        parts.append(texts.select("key", F.explode(match("ids")).alias("m")))
+    return reduce(DataFrame.union, parts).select(F.col("key").alias(key), "m.item_id", "m.start", "m.cosine", "m.in_order")
+
+
+def _block(rows: list, number: dict[str, int], weight: np.ndarray, latent: np.ndarray, cosine: float,
+           in_order: float) -> Benchmark:
+    """The items of ``rows``, ready to be searched for."""
+    split = ((r.item_id, [number[w] for w in WORD.findall(r.text.lower())]) for r in rows)
+    known = [(item, np.array(words)) for item, words in split if words]
     answers, holders, is_answer = [], {}, np.zeros(len(weight), bool)
     for i, (_, own) in enumerate(known):
         distinct = np.unique(own)
@@ -229,10 +241,7 @@ def _find(docs: DataFrame, rows: list, key: str, cosine: float, in_order: float)
         is_answer[rarest] = True
         for word in rarest.tolist():
             holders.setdefault(word, []).append(i)
-    leaks = Benchmark([i for i, _ in known], [w for _, w in known], latent_words(texts, weight, kind), answers,
-                      holders, is_answer, cosine, in_order)
-    return (texts.select("key", F.explode(_matcher(leaks, kind)("ids")).alias("m"))
-            .select(F.col("key").alias(key), "m.item_id", "m.start", "m.cosine", "m.in_order"))
+    return Benchmark([i for i, _ in known], [w for _, w in known], latent, answers, holders, is_answer, cosine, in_order)
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:

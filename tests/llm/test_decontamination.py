@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from seatwise.llm import decontamination
 from seatwise.llm.decontamination import common_subsequence, drop_leaked, find_leaks
 from tests.llm.conftest import sentence, table
 
@@ -20,7 +21,8 @@ def test_common_subsequence():
         assert common_subsequence(a, b) == best[-1, -1]
 
 
-def test_quotes_and_paraphrases_are_found(spark):
+def leaky_documents(spark):
+    """60 documents, every third with a quoted or paraphrased item, and the benchmark of 12 items."""
     rng = random.Random(5)
     items = [sentence(WORDS, 1000 + i, 25 + i) for i in range(12)]
     texts = []
@@ -31,11 +33,24 @@ def test_quotes_and_paraphrases_are_found(spark):
             leak.insert(9, "indeed")
         texts.append(" ".join([sentence(WORDS, i, 150), *leak, sentence(WORDS, 500 + i, 90)]))
     bench = spark.createDataFrame([*enumerate(items), (90, None), (91, ""), (92, "?")], "item_id long, text string")
-    docs = table(spark, texts)
+    return table(spark, texts), bench
+
+
+def test_quotes_and_paraphrases_are_found(spark):
+    docs, bench = leaky_documents(spark)
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, bench).collect()} == {(i, i % 12) for i in range(0, 60, 3)}
     assert {r.doc_id for r in drop_leaked(docs, bench).collect()} == {i for i in range(60) if i % 3}
 
 
+def test_the_size_of_blocks_changes_no_result(spark, monkeypatch):
+    docs, bench = leaky_documents(spark)
+    whole = sorted(find_leaks(docs, bench).collect())
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 4)
+    parted = sorted(find_leaks(docs, bench).collect())
+    assert len(whole) == 20 and [r[:3] for r in parted] == [r[:3] for r in whole]
+    np.testing.assert_allclose([r[3:] for r in parted], [r[3:] for r in whole], rtol=1e-4)
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     bench = spark.createDataFrame([(1, "entirely different words stand here")], "item_id long, text string")
     assert find_leaks(odd_documents, bench).count() == 0
