@@ -69,50 +69,66 @@ class LicenceModel:
                     F.array(*map(F.lit, self.families[1:])), F.col("best.i") + 1)}).drop("best"))
 
 
-def train(docs: DataFrame, templates: dict[str, list[str]], background: int = 4000) -> LicenceModel:
-    """Fit the classifier to ``templates`` and the paragraphs of ``background`` documents.
+def _found(grams: str, known: list[str]) -> Column:
+    """The distinct ``known`` words or pairs in an array column."""
+    return F.array_distinct(F.filter(grams, lambda g: g.isin(known)))
+
+
+def _unlike(lines: DataFrame, notices: list) -> DataFrame:
+    """The paragraphs (words, pairs) that share at most a quarter of their word pairs with any notice."""
+    pairs = sorted({p for n in notices for p in n.pairs})
+    return with_pairs(lines.select("words")).where(F.size(_found("pairs", pairs)) <= F.size("pairs") / 4)
+
+
+def common_words(docs: DataFrame, notices: list) -> set[str]:
+    """The notices' words that stand in many different paragraphs of the corpus and so tell nothing."""
+    named = sorted({w for n in notices for w in n.words if w})
+    shown = _unlike(paragraphs(docs), notices).select(F.xxhash64("words").alias("id"), _found("words", named).alias("shown")).distinct()
+    # Each paragraph adds one empty word, whose count is the number of paragraphs.
+    counts = {r.w: r["count"] for r in shown.select(F.explode(F.concat(F.array(F.lit("")), "shown")).alias("w"))
+              .groupBy("w").count().collect()}
+    return {w for w, count in counts.items() if w and count > COMMON * counts[""]}
+
+
+def train(docs: DataFrame, templates: dict[str, list[str]]) -> LicenceModel:
+    """Fit the classifier to ``templates`` and all paragraphs of ``docs``.
 
     Families are learned from all stretches of four or more words of their
-    notices. The unknown class is learned from corpus paragraphs that share few
-    word pairs with any notice; a quarter of them is held out, and a family
-    needs a higher probability than 99.9 % of those reach.
+    notices. The unknown class is learned from the corpus paragraphs that share few
+    word pairs with any notice, equal ones counting once; a quarter of them is held out, and a family
+    needs a higher probability than 99.9 % of those reach. Paragraphs with the same
+    known words and pairs are one weighted example, so few rows stand for the whole corpus.
     """
     spark = docs.sparkSession
     families = [UNKNOWN, *sorted(templates)]
     notices = with_pairs(_notices(spark, templates)).collect()
-    chosen = F.broadcast(docs.select("doc_id").where("doc_id is not null and text is not null")
-                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(background))
-    pairs = F.array(*map(F.lit, sorted({p for n in notices for p in n.pairs})))
-    others = cut_lineage(with_pairs(paragraphs(docs.join(chosen, "doc_id", "left_semi")).select("words").distinct())
-                         .where(F.size(F.array_intersect("pairs", pairs)) <= F.size("pairs") / 4))
-    named = sorted({w for n in notices for w in n.words if w})
-    shown = others.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, named)))).alias("w"))
-    paragraph_count = others.count()
-    common = {r.w for r in shown.groupBy("w").count().collect() if r["count"] > COMMON * paragraph_count}
-    telling = [w for w in named if w not in common]
-    grams = CountVectorizerModel.from_vocabulary(
-        sorted({g for n in notices for g in (*n.words, *n.pairs) if set(g.split(" ")) - common - {""}}),
-        inputCol="grams", outputCol="features", minTF=1.0, binary=True)
+    common = common_words(docs, notices)
+    telling = sorted({w for n in notices for w in n.words if w} - common)
+    vocabulary = sorted({g for n in notices for g in (*n.words, *n.pairs) if set(g.split(" ")) - common - {""}})
+    grams = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features", minTF=1.0, binary=True)
     stretches = {(n.family, tuple(n.words[i:i + size])) for n in notices for i in range(max(1, len(n.words) - 3))
                  for size in (4, 6, 9, 14, len(n.words))}
-    known = spark.createDataFrame([(f, list(w)) for f, w in sorted(stretches)], "family string, words array<string>")
-    unlike = others.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
-    rows = (with_pairs(known).select("family", "words", "pairs", F.lit(0).cast("long").alias("part"))
-            .union(unlike.select(F.lit(UNKNOWN), "words", "pairs", F.pmod(F.xxhash64("words"), F.lit(4))))
-            .union(with_pairs(spark.range(1).select(F.array(F.lit("")).alias("words")))
-                   .select(F.lit(UNKNOWN), "words", "pairs", F.lit(0).cast("long"))))
+    known = spark.createDataFrame([(f, list(w)) for f, w in sorted(stretches)] + [(UNKNOWN, [""])],
+                                  "family string, words array<string>").coalesce(1)
+    unlike = (_unlike(paragraphs(docs).where(F.arrays_overlap("words", F.array(*map(F.lit, telling)))), notices)
+              .withColumn("grams", F.concat("words", "pairs"))
+              .select(F.xxhash64("words").alias("id"), F.array_sort(_found("grams", vocabulary)).alias("grams")).distinct()
+              .groupBy(F.pmod("id", F.lit(4)).alias("part"), "grams").count())
+    rows = (with_pairs(known).select("family", F.concat("words", "pairs").alias("grams"), F.lit(0).cast("long").alias("part"),
+                                     F.lit(1).cast("long").alias("count"))
+            .union(unlike.select(F.lit(UNKNOWN), "grams", "part", "count")))
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = cut_lineage(grams.transform(rows.withColumn("grams", F.concat("words", "pairs")))
-                       .select("features", "part", label.alias("label")).coalesce(2))
+    rows = cut_lineage(grams.transform(rows).select("features", "part", "count", label.alias("label")))
     learned = rows.where("part < 3")
-    sizes = {r.label: r["count"] for r in learned.groupBy("label").count().collect()}
+    sizes = {r.label: r.size for r in learned.groupBy("label").agg(F.sum("count").alias("size")).collect()}
     weight = F.lit(1.0)
-    for at, count in sizes.items():
-        weight = F.when(F.col("label") == at, (5000 if at == 0 else 1000) / count).otherwise(weight)
+    for at, size in sizes.items():
+        weight = F.when(F.col("label") == at, F.col("count") * ((5000 if at == 0 else 1000) / size)).otherwise(weight)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=40, weightCol="weight").fit(
         learned.withColumn("weight", weight))
-    best = F.array_max(F.slice(vector_to_array("probability"), 2, len(families)))
-    reached = regression.transform(rows.where("part = 3")).agg(F.percentile_approx(best, 0.999, 10_000)).first()[0]
+    # Rounded, so that the percentile keeps few different values however many paragraphs are held out.
+    best = F.round(F.array_max(F.slice(vector_to_array("probability"), 2, len(families))), 4)
+    reached = regression.transform(rows.where("part = 3")).agg(F.percentile(best, 0.999, F.col("count"))).first()[0]
     return LicenceModel(telling, grams, regression, families, max(0.5, min(reached or 0.0, 0.95)))
 
 

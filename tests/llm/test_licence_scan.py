@@ -1,4 +1,6 @@
-from seatwise.llm.licence_scan import scan_licences
+from pyspark.sql import functions as F
+
+from seatwise.llm.licence_scan import scan_licences, train
 from tests.llm.conftest import ENGLISH, sentence, table
 
 
@@ -17,3 +19,11 @@ def test_notices_are_found_and_named(spark, odd_documents):
 
 def test_no_documents(no_documents):
     assert scan_licences(no_documents).count() == 0
+
+
+def test_common_words_are_counted_in_the_whole_corpus(spark):
+    notices = {"MIT": ["warranty of zircon quality is granted to owners"]}
+    texts = spark.range(6000).selectExpr("id as doc_id", "concat('house ', id, ' has windows') as text")
+    first = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(4000).withColumn("old", F.lit(True)).select("doc_id", "old")
+    docs = texts.join(first, "doc_id", "left").selectExpr("doc_id", "if(old, text, concat(text, ' and zircon')) as text")
+    assert "zircon" not in train(docs, notices).words
