@@ -4,6 +4,9 @@ Each of many redrawn results takes as many precincts as the contest has, with
 replacement. A contest's precincts are split into blocks, so that none has to fit
 into one task: every block works out for itself how many draws fall to each block, from
 the same seed, and then shares its own draws out among its precincts.
+
+A few precincts give thousands of redrawn results, so the tasks are planned by the
+number of contests and not by the size of their input.
 """
 
 from __future__ import annotations
@@ -15,11 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatwise.functions.partitions import spread
 from seatwise.operators.allocation import party_seats, party_totals, reaches_threshold
 from seatwise.operators.apportionment import apportion
+from seatwise.session import cut_lineage
 
 REDRAWS = 1000            # a chance of one half is then off by 0.016 on average
 BLOCK_PRECINCTS = 1000
+TASK_CONTESTS = 25        # contests whose redrawn results one task handles
 
 
 def _redraw(key: tuple, votes: pd.DataFrame, blocks: pd.DataFrame, redraws: int) -> pd.DataFrame:
@@ -49,14 +55,16 @@ def redrawn_results(precinct_votes: DataFrame, redraws: int = REDRAWS, block_pre
               .agg(F.ceil(F.count("*") / block_precincts).alias("blocks")))
     placed = precinct_votes.join(counts, "contest_id").select(
         "contest_id", F.pmod(F.xxhash64("precinct_id"), "blocks").alias("block"), "precinct_id", "party", "votes")
-    sizes = placed.groupBy(*key).agg(F.count_distinct("precinct_id").alias("size"))
+    sizes = cut_lineage(placed.groupBy(*key).agg(F.count_distinct("precinct_id").alias("size")))
+    planned = {"rows": sizes.count(), "task_rows": TASK_CONTESTS}
     listed = sizes.groupBy("contest_id").agg(F.collect_list(F.struct("block", "size")).alias("all"))
     blocks = listed.select(F.col("contest_id").alias("contest"), F.explode("all.block").alias("part"),
                            F.col("all.block").alias("blocks"), F.col("all.size").alias("sizes"))
-    parts = placed.groupBy(*key).cogroup(blocks.groupBy("contest", "part")).applyInPandas(
+    parts = spread(placed, *key, **planned).groupBy(*key).cogroup(
+        spread(blocks, "contest", "part", **planned).groupBy("contest", "part")).applyInPandas(
         lambda k, votes, sizes: _redraw(k, votes, sizes, redraws),
         "contest_id string, redraw long, party string, votes long")
-    whole = (parts.groupBy("contest_id", "redraw", "party").agg(F.sum("votes").alias("votes"))
+    whole = (spread(parts, "contest_id", **planned).groupBy("contest_id", "redraw", "party").agg(F.sum("votes").alias("votes"))
              .groupBy("contest_id", "redraw").agg(F.sort_array(F.collect_list(F.struct("party", "votes"))).alias("r")))
     return (whole.groupBy("contest_id", "r").agg(F.count("*").alias("times"), F.min("redraw").alias("result"))
             .select("contest_id", "result", "times", F.inline("r")))
@@ -76,6 +84,7 @@ def seat_uncertainty(precinct_votes: DataFrame, results: DataFrame, contests: Da
     qualified = drawn.withColumn("vote_share", share).join(rules, "contest_id").where(reaches_threshold())
     new = apportion(qualified, by=one, method="seat_method", first_divisor="first_divisor").select(
         "contest_id", "party", "times", F.col("seats").alias("new"))
+    new = new.groupBy("contest_id", "party", "new").agg(F.sum("times").alias("times"))
     held = party_seats(results, contests).select("contest_id", "party", "seats")
     now = (party_totals(results).join(contests, "contest_id", "left_semi").join(held, ["contest_id", "party"], "left")
            .select("contest_id", "party", "votes", F.coalesce("seats", F.lit(0)).cast("long").alias("seats")))
