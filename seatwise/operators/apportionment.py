@@ -38,8 +38,13 @@ INF = float("inf")
 
 
 def _quotient_rows(units: DataFrame, by: Sequence[str], unit: str, votes: str, seats: str,
-                   method: Column | str, first_divisor: Column | str | float | None) -> DataFrame:
-    """All units with one row per k = 1..N (one row with NULL k when N = 0)."""
+                   method: Column | str, first_divisor: Column | str | float | None,
+                   sure: str | None = None) -> DataFrame:
+    """All units with one row per k = 1..N (one row with NULL k when N = 0).
+
+    With ``sure``, a column of seats that each unit wins in any case, only the
+    quotients that may win one of the other seats are listed and ranked.
+    """
     by = list(by)
     n = F.col(seats)
     v = F.col(votes).cast("double")
@@ -49,9 +54,13 @@ def _quotient_rows(units: DataFrame, by: Sequence[str], unit: str, votes: str, s
     quotient = F.when(d == 0, F.when(v > 0, F.lit(INF))).otherwise(share / d)
     order = Window.partitionBy(*by).orderBy(F.col("_raw").desc_nulls_last(), F.col(unit).asc(),
                                             F.col("k").asc())
+    first, last = F.lit(1), n.cast("int")
+    if sure is not None:
+        first = F.col(sure) + 1
+        last = F.least(last, F.greatest(F.col(sure) + n.cast("int") - F.col("_all_sure"), first))
     return (units
             .withColumn("_group_votes", F.sum(votes).over(Window.partitionBy(*by)))
-            .withColumn("k", F.explode_outer(F.when(n >= 1, F.sequence(F.lit(1), n.cast("int")))))
+            .withColumn("k", F.explode_outer(F.when(n >= 1, F.sequence(first, last))))
             .withColumn("_d", divisor(method, "k", first_divisor))
             .withColumn("_raw", raw)
             .withColumn("quotient", quotient)
@@ -75,6 +84,20 @@ def quotient_table(units: DataFrame, by: Sequence[str] = ("contest_id",), unit:
                     F.col("seat_no").cast("int").alias("seat_no")))
 
 
+def _with_sure_seats(units: DataFrame, by: list[str], votes: str, seats: str, first_divisor: Column) -> DataFrame:
+    """``units`` with ``_sure``, seats won in any case, and their sum per group, ``_all_sure``.
+
+    The k-th divisor lies between k - 1 and k. With V votes, N seats and L units, at most
+    N quotients therefore reach V / (N - L), and a unit with v votes has at least v (N - L) / V - 1 of them. One
+    seat fewer is taken, so that rounding cannot matter; at most 3 L seats are left to be ranked for.
+    """
+    group = Window.partitionBy(*by)
+    spare = F.col(seats) - F.count(F.lit(1)).over(group)
+    least = F.floor(F.try_divide(F.col(votes).cast("double") * spare, F.sum(votes).over(group))) - 1
+    sure = F.when((spare > 0) & first_divisor.isNull(), F.greatest(F.coalesce(least, F.lit(0)), F.lit(0))).otherwise(0)
+    return units.withColumn("_sure", sure.cast("int")).withColumn("_all_sure", F.sum("_sure").over(group).cast("int"))
+
+
 def apportion(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: str = "party",
               votes: str = "votes", seats: str = "total_seats",
               method: Column | str = "seat_method",
@@ -82,16 +105,19 @@ def apportion(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: str =
               out: str = "seats") -> DataFrame:
     """``units`` with a new column ``out``: the whole seats each unit wins.
 
-    Seats sum to N in every group where some unit has votes.  The per-unit
+    Seats sum to N in every group where some unit has votes.  A group's rows grow
+    with its units, not with its seats, so a whole election can be one group.  The per-unit
     count reuses the group's window partitioning, so it adds a sort but no
     shuffle.
     """
-    q = _quotient_rows(units, by, unit, votes, seats, method, first_divisor)
-    won = (F.col("seat_no") <= F.col(seats)) & (F.col(votes) > 0)
+    fixed = F.col(first_divisor) if isinstance(first_divisor, str) else first_divisor
+    units = _with_sure_seats(units, list(by), votes, seats, fixed if isinstance(fixed, Column) else F.lit(fixed))
+    q = _quotient_rows(units, by, unit, votes, seats, method, first_divisor, sure="_sure")
+    won = (F.col("seat_no") <= F.col(seats) - F.col("_all_sure")) & (F.col(votes) > 0)
     per_unit = Window.partitionBy(*by, unit)
-    return (q.withColumn(out, F.count_if(F.coalesce(won, F.lit(False))).over(per_unit).cast("long"))
-            .filter(F.col("k").isNull() | (F.col("k") == 1))
-            .drop("_group_votes", "k", "_d", "_raw", "quotient", "seat_no"))
+    return (q.withColumn(out, (F.col("_sure") + F.count_if(F.coalesce(won, F.lit(False))).over(per_unit)).cast("long"))
+            .filter(F.col("k").isNull() | (F.col("k") == F.col("_sure") + 1))
+            .drop("_group_votes", "k", "_d", "_raw", "quotient", "seat_no", "_sure", "_all_sure"))
 
 
 def marginal_seats(units: DataFrame, by: Sequence[str] = ("contest_id",), unit: str = "party",
