@@ -9,6 +9,7 @@ Each task packs the documents of its own partition, so nothing is shuffled.
 from __future__ import annotations
 
 import os
+import string
 import sys
 from array import array
 from collections import deque
@@ -25,6 +26,7 @@ MOST_OPEN = 2000      # open windows a task holds before it fills them up
 RECENT_WORDS = 400_000  # words in each of the two generations that a worker keeps
 SCHEMA = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 TOKEN_BYTES = 4
+MARKS = string.punctuation.replace("'", "")   # an apostrophe may belong to the letters after it
 
 
 class WordTokens(dict):
@@ -32,7 +34,8 @@ class WordTokens(dict):
 
     For tokenizers that read lower case, part words at white space and at the
     end of a run of letters, and leave no token for white space. A word
-    of letters and one closing mark is put together from the two.
+    of letters and closing marks is put together from the two. Words of a to z
+    go straight to the model if the steps before it leave them as they are.
     """
 
     def __init__(self, path: str):
@@ -41,23 +44,29 @@ class WordTokens(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letters = string.ascii_lowercase
+        self.model = self.tokenizer.model if (before is None or before.normalize_str(letters) == letters) and (
+            cut is None or cut.pre_tokenize_str(letters) == [(letters, (0, len(letters)))]) else None
 
     def __missing__(self, word: str) -> bytes:
         if word in self.older:
             self[word] = tokens = self.older[word]
             return tokens
-        mark = word[-1] if len(word) > 1 and word[-1] in ".," else ""
-        letters = word[:-1] if mark else word
+        letters = word.rstrip(MARKS)
         small = letters.lower()
         if letters.isalpha() and small.isalpha() and "Σ" not in letters and small != word:
-            tokens = self[small] + self[mark]
+            tokens = self[small] + self[word[len(letters):]]
         else:
             tokens = self._encode(word)
         self[word] = tokens
         return tokens
 
     def _encode(self, word: str) -> bytes:
-        found = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+        if self.model and word.isascii() and word.isalpha():
+            found = array("I", [token.id for token in self.model.tokenize(word)])
+        else:
+            found = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
         if sys.byteorder == "big":
             found.byteswap()
         return found.tobytes()

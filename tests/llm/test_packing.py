@@ -1,4 +1,5 @@
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -35,6 +36,16 @@ def test_unusual_words_match_the_tokenizer():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_only_unusual_words_take_all_steps_of_the_tokenizer(monkeypatch):
+    words, asked = WordTokens(tokenizer_path()), []
+    whole = words.tokenizer
+    monkeypatch.setattr(words, "tokenizer", SimpleNamespace(
+        encode_batch_fast=lambda texts, **how: asked.extend(texts) or whole.encode_batch_fast(texts, **how)))
+    text = "Plain words... plain, WORDS%%% über"
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(asked) == ["%%%", ",", "...", "über"]
+
+
 def test_placement_has_the_least_sum_of_squares():
     packer, rng = SumOfSquaresPacker(12, lambda window: None), np.random.default_rng(2)
     for i, length in enumerate(rng.integers(1, 12, 300).tolist()):
