@@ -9,12 +9,14 @@ lost at a cut; phrases that start there are left to the next chunk.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -24,7 +26,7 @@ from seatwise.session import cut_lineage
 LONGEST = 5                    # words of a phrase
 CHUNK_WORDS = 32               # a chunk starts at one word in this many
 SLICE_BYTES = 8 * 1024 * 1024  # text worked on at a time
-FILTER_BITS = 1 << 25          # bits of the filter of frequent words and pairs, a power of two; a full one only costs time
+FILTER_BITS = 1 << 25          # bits of the filter of frequent pairs, a power of two; a full one only costs time
 PROBES = 4
 # Lower-cases A-Z and leaves two separators: a newline between pieces, a blank between words.
 SIGNS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t",
@@ -103,29 +105,30 @@ def distinct_chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFram
             .groupBy("lang", "chunk").agg(F.count("*").alias("times")))
 
 
-def _probes(hashes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
-    """The places of each hash in a filter of ``bits`` bits, a power of two."""
+def _probes(keys: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The places of each key in a filter of ``bits`` bits, a power of two."""
+    hashes = _then(keys.view(np.uint64), np.uint64(0))
     step = (hashes >> np.uint64(32)) | np.uint64(1)
     for probe in range(PROBES):
         yield (hashes + np.uint64(probe) * step) & np.uint64(bits - 1)
 
 
-def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes the filter may hold."""
-    found = np.ones(len(hashes), bool)
-    for at in _probes(hashes, len(bits) * 64):
+def _held(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys the filter may hold."""
+    found = np.ones(len(keys), bool)
+    for at in _probes(keys, len(bits) * 64):
         found &= (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
     return found
 
 
 def filter_of(frequent: DataFrame, bits: int) -> np.ndarray:
-    """A Bloom filter of the column ``hash``, as ``bits`` / 64 words; its size does not depend on the rows."""
+    """A Bloom filter of the column ``head``, as ``bits`` / 64 words; its size does not depend on the rows."""
     @arrow_udf("array<long>")
-    def places(hashes: pa.Array) -> pa.Array:
-        at = np.stack([*_probes(hashes.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64), bits)], 1)
+    def places(keys: pa.Array) -> pa.Array:
+        at = np.stack([*_probes(keys.to_numpy(zero_copy_only=False).astype(np.int64), bits)], 1)
         return pa.FixedSizeListArray.from_arrays(pa.array(at.astype(np.int64).ravel()), PROBES).cast(pa.list_(pa.int64()))
 
-    words = (frequent.select(F.explode(places("hash")).alias("at"))
+    words = (frequent.select(F.explode(places("head")).alias("at"))
              .groupBy(F.shiftright("at", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("set")).toArrow())
     table = np.zeros(bits // 64, np.uint64)
@@ -133,88 +136,121 @@ def filter_of(frequent: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
+class Vocabulary:
+    """The frequent words of all languages, numbered from 1 on; 0 stands for every other word.
+
+    Equal words of two languages are different words.
+    """
+
+    def __init__(self, words: pa.Table):
+        words = words.sort_by("lang")
+        self.langs = pa.array(words["lang"].to_pylist(), pa.string())
+        self.words = pa.array(words["phrase"].to_pylist(), pa.string())
+        sizes = Counter(self.langs.to_pylist())
+        self.ranges = dict(zip(sizes, zip(accumulate(sizes.values(), initial=0), sizes.values())))
+
+    def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
+        first, size = self.ranges.get(lang, (0, 0))
+        at = pc.index_in(pa.array(words, pa.binary()), self.words.slice(first, size).cast(pa.binary()))
+        return pc.fill_null(pc.add(at.cast(pa.int64()), first + 1), 0).to_numpy()
+
+
 class Chunks:
     """Chunks of one language, whose phrases count as often as their chunk occurs."""
 
-    def __init__(self, lang: str, rows: list[tuple[bytes, int]]):
+    def __init__(self, rows: list[tuple[bytes, int]]):
         chunks, times = zip(*rows)
         self.words = Words(chunks)
         self.times = np.array(times, np.int64)[self.words.text]
-        # Equal words of two languages are different words.
-        seed = xxhash.xxh64_intdigest(lang.encode())
-        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words.distinct), np.uint64)
 
     def begins(self, n: int) -> np.ndarray:
         """Positions of the chunks' own words that begin a phrase of ``n`` words."""
         piece, last = self.words.piece, max(0, len(self.words.piece) - n + 1)
         return np.flatnonzero(self.words.own[:last] & (piece[:last] == piece[n - 1:]))
 
-    def count(self, phrases: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct numbers of the phrases that begin ``at``: where each first stands, its count, and which is where."""
-        _, where, number = np.unique(phrases, return_index=True, return_inverse=True)
-        return at[where], np.bincount(number, self.times[at], len(where)).astype(np.int64), number
-
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of pairs of words, by hash."""
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words; the empty word counts them all."""
     for lang, rows in _slices(batches):
-        chunks = Chunks(lang, rows)
-        ids, own = chunks.words.ids, chunks.begins(1)
-        seen = np.bincount(ids[own], chunks.times[own], len(chunks.hashes)).astype(np.int64)
-        at = chunks.begins(2)
-        pairs = np.sort(ids[at].astype(np.int64) << 32 | ids[at + 1]) if (chunks.times[at] == 1).all() else None
-        if pairs is None:
-            where, counts, _ = chunks.count(ids[at].astype(np.int64) << 32 | ids[at + 1], at)
-            first, second = ids[where], ids[where + 1]
-        else:
-            new = np.flatnonzero(np.diff(pairs, prepend=-1))
-            counts, pairs = np.diff(new, append=len(pairs)), pairs[new]
-            first, second = pairs >> 32, pairs & 0xFFFFFFFF
-        hashes = np.append(chunks.hashes, _then(chunks.hashes[first], chunks.hashes[second]))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.append(seen, counts))],
-                                         ["hash", "count"])
-
-
-def _phrases(frequent: np.ndarray):
+        chunks = Chunks(rows)
+        own, distinct = chunks.begins(1), chunks.words.distinct
+        counts = np.bincount(chunks.words.ids[own], chunks.times[own], len(distinct)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * (len(distinct) + 1), pa.string()), pa.array([b"", *distinct], pa.binary()).cast(pa.string()),
+             pa.array(np.append(counts.sum(), counts))], ["lang", "phrase", "count"])
+
+
+def _pairs(vocabulary: Vocabulary):
+    """Counts of pairs of frequent words; a pair's ``head`` holds the numbers of both."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, rows in _slices(batches):
-            chunks = Chunks(lang, rows)
-            words, ids = chunks.words, chunks.words.ids.astype(np.int64)
-            own = chunks.begins(1)
-            found = [("", 0, int(chunks.times[own].sum()))]
-            known, pairs = _held(frequent, chunks.hashes)[ids], np.zeros(len(ids) + LONGEST, bool)
-            both = np.flatnonzero(known[:-1] & known[1:])
-            pairs[both] = _held(frequent, _then(chunks.hashes[ids[both]], chunks.hashes[ids[both + 1]]))
-            phrase = ids.copy()
-            for n in range(1, LONGEST + 1):
+            chunks = Chunks(rows)
+            ids, at = vocabulary.numbers(lang, chunks.words.distinct)[chunks.words.ids], chunks.begins(2)
+            at = at[(ids[at] > 0) & (ids[at + 1] > 0)]
+            heads, times = ids[at] << 32 | ids[at + 1], chunks.times[at]
+            if (times == 1).all():
+                heads, counts = np.unique(heads, return_counts=True)
+            else:
+                heads, number = np.unique(heads, return_inverse=True)
+                counts = np.bincount(number, times, len(heads)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(counts)], ["head", "count"])
+    return count
+
+
+def _longer(vocabulary: Vocabulary, frequent: np.ndarray):
+    """Phrases of three words or more that hold frequent pairs only, one row for each place where one stands."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, rows in _slices(batches):
+            chunks = Chunks(rows)
+            ids = np.append(vocabulary.numbers(lang, chunks.words.distinct)[chunks.words.ids], np.zeros(LONGEST, np.int64))
+            heads = ids[:-1] << 32 | ids[1:]
+            pairs = (ids[:-1] > 0) & (ids[1:] > 0)
+            pairs[pairs] = _held(frequent, heads[pairs])
+            for n in range(3, LONGEST + 1):
                 at = chunks.begins(n)
-                at = at[known[at]]
                 for step in range(n - 1):
                     at = at[pairs[at + step]]
-                where, counts, phrase[at] = chunks.count(phrase[at] << 32 | ids[at + n - 1] if n > 1 else ids[at], at)
-                found += [(b" ".join(words.data[a:b].split()).decode(), n, c) for a, b, c in zip(
-                    words.starts[where].tolist(), words.ends[where + n - 1].tolist(), counts.tolist())]
-            phrases, length, counts = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(heads[at]), pa.array(heads[at + 2] if n > 3 else ids[at + 2] << 32),
+                     pa.array(ids[at + 4] if n > 4 else np.zeros(len(at), np.int64)), pa.array(chunks.times[at])],
+                    ["head", "middle", "last", "count"])
+    return find
+
+
+def _spelled(vocabulary: Vocabulary):
+    """Phrases as text instead of the numbers of their words."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, middle, last = (batch[c].to_numpy() for c in ("head", "middle", "last"))
+            ids = np.stack([head >> 32, head & 0xFFFFFFFF, middle >> 32, middle & 0xFFFFFFFF, last])
+            words = [vocabulary.words.take(pa.array(i - 1, mask=i == 0)) for i in ids]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(phrases, pa.string()), pa.array(length, pa.int32()),
-                 pa.array(counts, pa.int64())], ["lang", "phrase", "words", "count"])
-    return count
+                [vocabulary.langs.take(pa.array(ids[0] - 1)), pc.binary_join_element_wise(*words, " ", null_handling="skip"),
+                 pa.array((ids > 0).sum(0).astype(np.int32)), batch["count"]], ["lang", "phrase", "words", "count"])
+    return spell
 
 
 def count_phrases(chunks: DataFrame, least: int, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Exact counts (lang, phrase, words, count) of phrases of 1 to 5 words with ``least`` or more.
 
     The empty phrase of 0 words counts all words of the language. A phrase is
-    only as frequent as its rarest word and pair of words. These are therefore
-    counted by hash first, and phrases holding a rare one are never built.
-    Equal hashes can only let a rare phrase through, and what gets through is
-    counted by its text.
+    only as frequent as its rarest word and pair of words. Words are therefore
+    counted first, then pairs of frequent words, then longer phrases of
+    frequent pairs. From the second step on words are numbers, so phrases are
+    told apart exactly, and only frequent ones are written out as text. The
+    frequent words are sent to every task, and a filter of the frequent pairs,
+    which can only let a rare phrase through to be counted.
     """
-    frequent = filter_of(chunks.mapInArrow(_hashed, "hash long, count long").groupBy("hash")
-                         .agg(F.sum("count").alias("count")).where(F.col("count") >= least), filter_bits)
-    return (chunks.mapInArrow(_phrases(frequent), "lang string, phrase string, words int, count long")
-            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= least))
+    frequent = lambda rows, *key: rows.groupBy(*key).agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    words = cut_lineage(frequent(chunks.mapInArrow(_words, "lang string, phrase string, count long"), "lang", "phrase"))
+    vocabulary = Vocabulary(words.toArrow())
+    pairs = cut_lineage(frequent(chunks.mapInArrow(_pairs(vocabulary), "head long, count long"), "head"))
+    longer = frequent(chunks.mapInArrow(_longer(vocabulary, filter_of(pairs, filter_bits)),
+                                        "head long, middle long, last long, count long"), "head", "middle", "last")
+    none = F.lit(0).cast("long")
+    return (words.select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(1).alias("words"), "count")
+            .union(pairs.select("head", none.alias("middle"), none.alias("last"), "count").union(longer)
+                   .mapInArrow(_spelled(vocabulary), "lang string, phrase string, words int, count long")))
 
 
 def score_phrases(phrases: DataFrame) -> DataFrame:
